@@ -100,3 +100,16 @@ def nominal_file_date(c: Column | str) -> Column:
     return F.when(digits == "", F.lit(None).cast("date")).otherwise(
         F.try_to_date(digits, "yyyyMMdd")
     )
+
+
+SECONDS_PER_DAY = 86_400
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+
+
+def utc_midnight_seconds(d: Column | str) -> Column:
+    """Seconds since the epoch at midnight UTC of a date."""
+    return F.unix_date(_col(d)).cast("bigint") * SECONDS_PER_DAY

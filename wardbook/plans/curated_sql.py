@@ -105,5 +105,7 @@ INFECTION_CTE_SQL = f"""infection AS (
          {_lenient_double('infections_expected')} AS infections_expected
   FROM infection_reports)"""
 
+lenient_double_sql = _lenient_double
+
 PAD_MDC_SQL = _pad("apr_mdc_code", 2)
 PAD_DRG_SQL = _pad("apr_drg_code", 3)
