@@ -13,7 +13,7 @@ observations and fails, as does NaN.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,69 +26,76 @@ MAX_AMOUNT = 15_000_000.0
 
 @dataclass(frozen=True)
 class Check:
-    """One check: its name and the aggregate expressions that observe it."""
+    """One check: aggregates that observe a table and the rule over them.
+
+    ``rule`` receives the observed minimum and maximum columns and returns
+    whether the check passes; a NULL verdict counts as a failure.
+    """
 
     name: str
     observed_min: Column
     observed_max: Column
     null_count: Column
-    passed: Column
+    rule: Callable[[Column, Column], Column]
 
 
 def row_count_check(expected: int) -> Check:
     n = F.count(F.lit(1)).cast("double")
-    return Check("row_count", n, n, F.lit(0).cast("bigint"), n == F.lit(float(expected)))
+    return Check("row_count", n, n, F.lit(0).cast("bigint"), lambda lo, hi: lo == F.lit(float(expected)))
 
 
 def exact_length_check(column: str, width: int, name: str | None = None) -> Check:
     length = F.length(F.col(column)).cast("double")
-    lo, hi = F.min(length), F.max(length)
-    return Check(
-        name or f"{column}_length",
-        lo,
-        hi,
-        F.count_if(F.col(column).isNull()),
-        (lo == F.lit(float(width))) & (hi == F.lit(float(width))),
-    )
+
+    def rule(lo: Column, hi: Column) -> Column:
+        return (lo == F.lit(float(width))) & (hi == F.lit(float(width)))
+
+    return Check(name or f"{column}_length", F.min(length), F.max(length), F.count_if(F.col(column).isNull()), rule)
 
 
 def value_range_check(column: str, low: float, high: float, name: str | None = None) -> Check:
     v = F.col(column).cast("double")
-    lo, hi = F.min(v), F.max(v)
-    return Check(
-        name or f"{column}_range",
-        lo,
-        hi,
-        F.count_if(F.col(column).isNull()),
-        (lo >= F.lit(low)) & (hi <= F.lit(high)) & ~F.isnan(hi) & ~F.isnan(lo),
-    )
 
+    def rule(lo: Column, hi: Column) -> Column:
+        # Spark orders NaN above every number, so a NaN shows up as the maximum
+        return (lo >= F.lit(low)) & (hi <= F.lit(high)) & ~F.isnan(lo) & ~F.isnan(hi)
 
-def run_suite(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate every check in one aggregation; one report row per check."""
+    return Check(name or f"{column}_range", F.min(v), F.max(v), F.count_if(F.col(column).isNull()), rule)
+
+
+def observations(checks: Sequence[Check]) -> list[Column]:
+    """The aggregate columns of a suite: min{i}, max{i} and nulls{i} per check."""
     aggs = []
     for i, c in enumerate(checks):
         aggs += [
-            c.observed_min.alias(f"min{i}"),
-            c.observed_max.alias(f"max{i}"),
+            c.observed_min.cast("double").alias(f"min{i}"),
+            c.observed_max.cast("double").alias(f"max{i}"),
             c.null_count.cast("bigint").alias(f"nulls{i}"),
-            F.coalesce(c.passed, F.lit(False)).alias(f"ok{i}"),
         ]
-    one = df.agg(*aggs)
+    return aggs
+
+
+def report_from_observations(observed: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
+    """Unpivot a one-row frame of observations into one report row per check."""
     rows = F.array(
         *[
             F.struct(
                 F.lit(table_name).alias("table_name"),
                 F.lit(c.name).alias("check_name"),
-                F.col(f"min{i}").cast("double").alias("observed_min"),
-                F.col(f"max{i}").cast("double").alias("observed_max"),
+                F.col(f"min{i}").alias("observed_min"),
+                F.col(f"max{i}").alias("observed_max"),
                 F.col(f"nulls{i}").alias("null_count"),
-                F.col(f"ok{i}").alias("passed"),
+                F.coalesce(c.rule(F.col(f"min{i}"), F.col(f"max{i}")), F.lit(False)).alias("passed"),
             )
             for i, c in enumerate(checks)
         ]
     )
-    return one.select(F.inline(rows))
+    return observed.select(F.inline(rows))
+
+
+def run_suite(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate every check in one aggregation; one report row per check."""
+    return report_from_observations(df.agg(*observations(checks)), table_name, checks)
 
 
 def validate_drg_code(drg: DataFrame, expected_rows: int = 334) -> DataFrame:

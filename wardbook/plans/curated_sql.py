@@ -106,6 +106,7 @@ INFECTION_CTE_SQL = f"""infection AS (
   FROM infection_reports)"""
 
 lenient_double_sql = _lenient_double
+lenient_int_sql = _lenient_int
 
 PAD_MDC_SQL = _pad("apr_mdc_code", 2)
 PAD_DRG_SQL = _pad("apr_drg_code", 3)
