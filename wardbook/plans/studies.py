@@ -17,9 +17,6 @@ from wardbook.plans.inputs import Inputs
 from wardbook.session import new_run_dir
 from wardbook.sources.files import read_table, write_table
 
-ENRICHED = schemas.DISCHARGE.fields
-
-
 def enriched_discharges(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide star join partitioned by severity, replacing it, and read it back."""
     path = f"{out_dir.rstrip('/') if out_dir else new_run_dir(spark, 'enriched')}/enriched_discharge"
@@ -28,9 +25,6 @@ def enriched_discharges(spark: SparkSession, source_dir: str, out_dir: str | Non
     return read_table(spark, path, df.schema)
 
 
-ENRICHED_DISCHARGES_TABLE_SQL = ENRICHED_DISCHARGES_SQL
-
-
 def charge_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return distributions.charge_outlier_flags(Inputs(spark, source_dir).landed_discharge())
 
@@ -105,4 +99,3 @@ def facility_location_clusters(spark: SparkSession, source_dir: str, k: int = 8)
     return models.facility_location_clusters(dedupe_medical_facility(Inputs(spark, source_dir).medical_facility()), k=k)
 
 
-STRATIFIED_COLUMNS = ["source_file", "line_number", "facility_id", "apr_drg_code", "apr_severity_of_illness_code"]
