@@ -20,11 +20,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.parse import lenient_int, zero_pad
 from wardbook.operators import curate
 from wardbook.operators.distributions import bernoulli_key
 
 CHARGE_CATEGORIES = ["apr_drg_code", "severity", "age_group", "type_of_admission"]
 STAY_CATEGORIES = [
+    "apr_severity_of_illness_code",
+    "apr_risk_of_mortality",
+    "apr_mdc_code",
     "age_group",
     "gender",
     "race",
@@ -101,13 +105,21 @@ def expected_charge_model(raw: DataFrame, holdout: float = 0.2, seed: int = 7) -
 
 
 def stay_training_rows(raw: DataFrame) -> DataFrame:
-    """One row per landed line with admission-time attributes and the long-stay label."""
+    """One row per landed line with admission-time attributes and the long-stay label.
+
+    Severity and mortality risk are the clinical assessments of the
+    admission; codes are compared in their padded, trimmed form.
+    """
     lines = raw.dropDuplicates(["source_file", "line_number"])
     days = curate.discharge_columns()[4]
+    coded = {
+        "apr_severity_of_illness_code": lenient_int("apr_severity_of_illness_code").cast("string"),
+        "apr_mdc_code": zero_pad("apr_mdc_code", 2),
+    }
     return lines.select(
         "source_file",
         "line_number",
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in STAY_CATEGORIES],
+        *[F.coalesce(coded.get(c, F.col(c)), F.lit("unknown")).alias(c) for c in STAY_CATEGORIES],
         days,
     ).where(F.col("days_of_stay").isNotNull()).withColumn(
         "label", (F.col("days_of_stay") > LONG_STAY_DAYS).cast("double")
