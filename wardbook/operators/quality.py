@@ -242,8 +242,55 @@ REASONS = (
 )
 
 
+def parsed_values(raw: DataFrame) -> DataFrame:
+    """Raw lines with the parsed values the quarantine rules look at (``_p_*`` columns)."""
+    return raw.select(
+        "*",
+        lenient_int("length_of_stay").alias("_p_days"),
+        lenient_int("apr_severity_of_illness_code").alias("_p_severity"),
+        lenient_double("total_charges").alias("_p_charges"),
+        lenient_double("total_costs").alias("_p_costs"),
+        zero_pad("apr_drg_code", 3).alias("_p_drg"),
+        zero_pad("apr_mdc_code", 2).alias("_p_mdc"),
+    )
+
+
+def reasons_from_parsed(max_amount: float = MAX_AMOUNT) -> Column:
+    """The sorted reasons of a line, from the columns of :func:`parsed_values`.
+
+    The rules are listed in the alphabetical order of their reasons and each
+    names a different reason, so dropping the NULLs leaves a sorted list of
+    distinct reasons with no sort.
+    """
+
+    def unparsed(raw_col: str, parsed: str) -> Column:
+        return F.col(raw_col).isNotNull() & F.col(parsed).isNull()
+
+    def outside(parsed: str) -> Column:
+        return (F.col(parsed) < 0) | (F.col(parsed) > max_amount)
+
+    def wrong_length(parsed: str, width: int) -> Column:
+        return F.col(parsed).isNotNull() & (F.length(F.col(parsed)) != width)
+
+    rules = {
+        "bad_drg_code": wrong_length("_p_drg", 3),
+        "bad_length_of_stay": unparsed("length_of_stay", "_p_days"),
+        "bad_mdc_code": wrong_length("_p_mdc", 2),
+        "bad_severity": unparsed("apr_severity_of_illness_code", "_p_severity"),
+        "bad_total_charges": unparsed("total_charges", "_p_charges"),
+        "bad_total_costs": unparsed("total_costs", "_p_costs"),
+        "charges_out_of_range": outside("_p_charges"),
+        "costs_out_of_range": outside("_p_costs"),
+    }
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+
+
 def quarantine_reasons(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> Column:
-    """Sorted distinct reasons why a raw discharge line fails parsing or the checks."""
+    """Sorted distinct reasons why a raw discharge line fails parsing or the checks.
+
+    A single expression over raw columns, for use inside streaming
+    aggregations; batch jobs use :func:`with_reasons`, which parses once.
+    """
     days = lenient_int("length_of_stay")
     severity = lenient_int("apr_severity_of_illness_code")
     charges = lenient_double("total_charges")
@@ -258,20 +305,22 @@ def quarantine_reasons(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> Column
         return (v < 0) | (v > max_amount)
 
     flags = [
+        F.when(drg.isNotNull() & (F.length(drg) != 3), F.lit("bad_drg_code")),
         F.when(unparsed("length_of_stay", days), F.lit("bad_length_of_stay")),
+        F.when(mdc.isNotNull() & (F.length(mdc) != 2), F.lit("bad_mdc_code")),
         F.when(unparsed("apr_severity_of_illness_code", severity), F.lit("bad_severity")),
         F.when(unparsed("total_charges", charges), F.lit("bad_total_charges")),
         F.when(unparsed("total_costs", costs), F.lit("bad_total_costs")),
         F.when(outside(charges), F.lit("charges_out_of_range")),
         F.when(outside(costs), F.lit("costs_out_of_range")),
-        F.when(drg.isNotNull() & (F.length(drg) != 3), F.lit("bad_drg_code")),
-        F.when(mdc.isNotNull() & (F.length(mdc) != 2), F.lit("bad_mdc_code")),
     ]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
+    return F.array_compact(F.array(*flags))
 
 
 def with_reasons(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> DataFrame:
-    return raw.withColumn("reasons", quarantine_reasons(raw, max_amount))
+    """Raw lines plus their ``reasons``, each value parsed once."""
+    parsed = parsed_values(raw)
+    return parsed.select(*raw.columns, reasons_from_parsed(max_amount).alias("reasons"))
 
 
 def quarantined_lines(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> DataFrame:

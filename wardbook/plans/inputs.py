@@ -22,13 +22,28 @@ DRG_DOCUMENTS = "drg_documents"
 INFECTIONS = "infection_reports"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A landed extract written as one large row group is read by one task, so
+    every parse and partial aggregate before the first shuffle would run on a
+    single core. When the scan has fewer partitions than the default
+    parallelism, a round-robin repartition spreads its rows; a scan of many
+    files already has enough partitions and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 @dataclass(frozen=True)
 class Inputs:
     spark: SparkSession
     source_dir: str
+    spread: bool = True
 
     def raw_discharges(self) -> DataFrame:
-        return read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
+        raw = read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
+        return spread_small_input(raw) if self.spread else raw
 
     def raw_facilities(self) -> DataFrame:
         return read_landed(self.spark, self.source_dir, FACILITIES, schemas.RAW_FACILITY)
