@@ -111,3 +111,25 @@ def test_sample_is_repeatable_and_stratified(spark):
         n = 10000
         k = a.where(F.col("apr_severity_of_illness_code") == sev).count()
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_exact_quantiles_narrow_wide_brackets(spark):
+    df = _values(spark)
+    got = {r.g: r for r in distributions.exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75], accuracy=20, max_bracket_rows=40, buckets=8).collect()}
+    by_group = {}
+    for g, v in df.collect():
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    for g, vals in by_group.items():
+        for i, p in enumerate([0.1, 0.5, 0.75]):
+            assert got[g][f"q{i}"] == pytest.approx(_brute(vals, p)), (g, p)
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    rows = [("t", 5.0)] * 500 + [("t", 1.0), ("t", 9.0)] + [("u", float(i % 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in distributions.exact_quantiles(df, ["g"], "v", [0.01, 0.5, 0.999], accuracy=20, max_bracket_rows=10, buckets=4).collect()}
+    for g in ("t", "u"):
+        vals = [v for k, v in rows if k == g]
+        for i, p in enumerate([0.01, 0.5, 0.999]):
+            assert got[g][f"q{i}"] == pytest.approx(_brute(vals, p)), (g, p)

@@ -2,12 +2,13 @@
 
 Exact quantiles are computed without gathering a group in one place. A first
 pass brackets each wanted rank with Spark's mergeable quantile sketch
-(``percentile_approx``), a second counts the values below each bracket, and a
-third ranks only the values inside the brackets. The bracket holds about
-``4 n / accuracy`` values however large the group, so a group holding a third
-of all rows costs no more memory than any other. A group whose bracket misses
-its rank (the sketch's guarantee makes this rare) is re-ranked over its full
-range, so the answer is exact in every case.
+(``percentile_approx``) and a second counts the values below and inside each
+bracket. A bracket holds about ``4 n / accuracy`` values; one that still
+holds more than a set limit (a group with a third of all rows) is narrowed by
+equal-width histogram rounds, each an ordinary partial aggregation. Only then
+are the values inside the brackets ranked, so no task sorts more than the
+limit. A bracket that misses its rank (the sketch's guarantee makes this rare)
+restarts from the group's full range, so the answer is exact in every case.
 """
 
 from __future__ import annotations
@@ -42,13 +43,46 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
+def _refine(vals: DataFrame, wide: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Narrow wide brackets with one equal-width histogram of the values inside them.
+
+    Each bracket targets one rank. The bucket holding it becomes the new
+    bracket: its smallest and largest values, and the number of values below
+    it. The value range shrinks by about ``buckets`` every round, and a bucket
+    of equal values ends the search, so rounds always make progress.
+    """
+    width = (F.col("hi") - F.col("lo")) / buckets
+    inside = _null_safe_join(vals, wide, keys).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+    hist = inside.groupBy(*keys, "t", "below", "r", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
+    )
+    upto = Window.partitionBy(*keys, "t").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("end", F.col("below") + F.sum("c").over(upto)).withColumn("start", F.col("end") - F.col("c"))
+    holds = (F.col("start") <= F.col("r")) & (F.col("r") < F.col("end"))
+    return hist.where(holds).select(
+        *keys, "t", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), F.col("start").alias("below"), F.col("c").alias("inside")
+    )
+
+
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10_000
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    accuracy: int = 10_000,
+    max_bracket_rows: int = 1_000_000,
+    buckets: int = 4096,
+    max_rounds: int = 16,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles per group: keys, n, q0, q1, ...
 
     For the n sorted non-NULL values v0..v(n-1) of a group, quantile p is the
     value at position p(n-1), interpolated between its two neighbours.
+    Brackets still holding more than ``max_bracket_rows`` values after the
+    sketch are narrowed by histogram rounds until they fit (at most
+    ``max_rounds``; a bracket that still does not fit is ranked as it is,
+    which is slower but equally exact).
     """
     keys = list(keys)
     vals = cut_lineage(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v")))
@@ -60,59 +94,81 @@ def exact_quantiles(
         F.percentile_approx("v", los, accuracy).alias("lo"),
         F.percentile_approx("v", his, accuracy).alias("hi"),
     )
-    # one row per (group, wanted quantile) with its bracket and target ranks
-    per_p = sketch.select(
-        *keys,
-        "n",
-        F.posexplode(F.arrays_zip("lo", "hi")).alias("pi", "b"),
-    ).select(
+    # one target per (group, quantile, neighbour): the ranks r0 = floor(pos) and r1 = r0 + 1
+    per_p = sketch.select(*keys, "n", F.posexplode(F.arrays_zip("lo", "hi")).alias("pi", "b"))
+    p_arr = F.array(*[F.lit(float(p)) for p in probs])
+    pos = F.element_at(p_arr, F.col("pi") + 1) * (F.col("n") - 1)
+    targets = per_p.select(
         *keys,
         "n",
         "pi",
+        pos.alias("pos"),
         F.col("b.lo").alias("lo"),
         F.col("b.hi").alias("hi"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("side"),
     )
-    p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    pos = F.element_at(p_arr, F.col("pi") + 1) * (F.col("n") - 1)
-    per_p = per_p.withColumn("pos", pos).withColumn("r0", F.floor("pos").cast("bigint"))
-    per_p = cut_lineage(per_p.withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1)))
-
-    # pass 2: values below and inside each bracket
-    joined = _null_safe_join(vals, per_p.select(*keys, "pi", "lo", "hi"), keys)
-    counts = joined.groupBy(*keys, "pi").agg(
+    r0 = F.floor("pos").cast("bigint")
+    targets = targets.withColumn(
+        "r", F.when(F.col("side") == 0, r0).otherwise(F.least(r0 + 1, F.col("n") - 1))
+    ).withColumn("t", F.col("pi") * 2 + F.col("side"))
+    targets = cut_lineage(targets)
+
+    # values below and inside each bracket; a bracket that misses its rank widens to the full range
+    joined = _null_safe_join(vals, targets.select(*keys, "t", "lo", "hi"), keys)
+    counts = joined.groupBy(*keys, "t").agg(
         F.count_if(F.col("v") < F.col("lo")).alias("below"),
         F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
     )
-    checked = _null_safe_join(per_p, counts, keys + ["pi"])
-    ok = (F.col("below") <= F.col("r0")) & (F.col("below") + F.col("inside") > F.col("r1"))
-    brackets = checked.select(
-        *keys,
-        "n",
-        "pi",
-        "pos",
-        "r0",
-        "r1",
-        F.when(ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
+    checked = _null_safe_join(targets, counts, keys + ["t"])
+    ok = (F.col("below") <= F.col("r")) & (F.col("below") + F.col("inside") > F.col("r"))
+    brackets = cut_lineage(
+        checked.select(
+            *keys,
+            "n",
+            "pi",
+            "side",
+            "t",
+            "pos",
+            "r",
+            F.when(ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
+            F.when(ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
+            F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
+            F.when(ok, F.col("inside")).otherwise(F.col("n")).alias("inside"),
+        )
     )
-    brackets = cut_lineage(brackets)
 
-    # pass 3: rank the values inside each bracket
+    # narrow brackets that are still too wide to rank in one task
+    for _ in range(max_rounds):
+        wide = brackets.where((F.col("inside") > max_bracket_rows) & (F.col("lo") < F.col("hi")))
+        if wide.limit(1).count() == 0:
+            break
+        ranged = _null_safe_join(vals, wide.select(*keys, "t", "lo", "hi"), keys).where(
+            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+        ).groupBy(*keys, "t").agg(F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+        finite = _null_safe_join(wide.select(*keys, "t", "below", "r"), ranged, keys + ["t"]).select(
+            *keys, "t", "below", "r", F.col("vmin").alias("lo"), F.col("vmax").alias("hi")
+        )
+        narrowed = _refine(vals, finite, keys, buckets)
+        kept = brackets.join(
+            narrowed.select(*[F.col(k).alias(f"_n_{k}") for k in keys], F.col("t").alias("_n_t")),
+            [brackets[k].eqNullSafe(F.col(f"_n_{k}")) for k in keys] + [brackets["t"] == F.col("_n_t")],
+            "left_anti",
+        )
+        updated = _null_safe_join(brackets.drop("lo", "hi", "below", "inside"), narrowed, keys + ["t"])
+        brackets = cut_lineage(kept.unionByName(updated))
+
+    # rank the values inside each bracket and keep the targeted ranks
     inside = _null_safe_join(vals, brackets, keys).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    w = Window.partitionBy(*keys, "pi").orderBy("v")
-    ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w) - 1).where(
-        (F.col("rank") == F.col("r0")) | (F.col("rank") == F.col("r1"))
-    )
-    picked = ranked.groupBy(*keys, "pi", "pos", "r0", "n").agg(
-        F.max(F.when(F.col("rank") == F.col("r0"), F.col("v"))).alias("v0"),
-        F.max(F.when(F.col("rank") == F.col("r1"), F.col("v"))).alias("v1"),
+    w = Window.partitionBy(*keys, "t").orderBy("v")
+    ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w) - 1).where(F.col("rank") == F.col("r"))
+    picked = ranked.groupBy(*keys, "n", "pi", "pos").agg(
+        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v0"),
+        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v1"),
     )
-    q = F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))
-    per_group = picked.groupBy(*keys, "n").agg(
+    q = F.col("v0") + (F.col("pos") - F.floor("pos")) * (F.col("v1") - F.col("v0"))
+    return picked.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("pi") == i, q)).alias(f"q{i}") for i in range(len(probs))]
     )
-    return per_group
 
 
 def charge_outlier_flags(landed: DataFrame, min_rows: int = 20, fence: float = 3.0) -> DataFrame:
