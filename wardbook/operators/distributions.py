@@ -187,6 +187,9 @@ def charge_outlier_flags(landed: DataFrame, min_rows: int = 20, fence: float = 3
     fences = q.where(F.col("n") >= min_rows).select(
         *keys, (F.col("q1") + fence * (F.col("q1") - F.col("q0"))).alias("upper_fence")
     )
+    # one fence per (group, severity): broadcast when shown to be small
+    if fits_broadcast(fences, MAX_BROADCAST_GROUPS):
+        fences = F.broadcast(fences)
     return coded.join(fences, keys, "inner").where(F.col("total_charges") > F.col("upper_fence")).select(
         "source_file", "line_number", *keys, "total_charges", "upper_fence"
     )

@@ -28,8 +28,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A landed extract written as one large row group is read by one task, so
     every parse and partial aggregate before the first shuffle would run on a
     single core. When the scan has fewer partitions than the default
-    parallelism, a round-robin repartition spreads its rows; a scan of many
-    files already has enough partitions and is left alone.
+    parallelism, a round-robin repartition spreads its rows. It carries only
+    the columns the job reads, so column pruning still reaches the scan. A
+    scan of many files already has enough partitions and is left alone.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
