@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.parse import utc_date, zero_pad
+from wardbook.functions.parse import nominal_file_date, utc_date, zero_pad
 
 
 def charges_by_severity_and_mdc(discharge: DataFrame) -> DataFrame:
@@ -220,3 +220,57 @@ def year_over_year_infections(infection: DataFrame) -> DataFrame:
         "previous_observed",
         (F.col("observed") - F.col("previous_observed")).alias("change"),
     )
+
+
+def monthly_facility_volume(landed: DataFrame) -> DataFrame:
+    """Distinct landed lines and charges per facility and nominal month, against the month before.
+
+    The month is the one the landed file stands for. Copies of a line count
+    once: they are removed by a partial aggregation on the landing key before
+    the shuffle. The previous month is matched by calendar month, so a month
+    with no discharges leaves the next month's comparison NULL.
+    """
+    lines = landed.dropDuplicates(["source_file", "line_number"])
+    month = F.trunc(nominal_file_date("source_file"), "month")
+    per = lines.groupBy("facility_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("discharges"), F.sum("total_charges").alias("total_charges")
+    )
+    prev = per.select(
+        F.col("facility_id").alias("prev_facility_id"),
+        F.add_months("month", 1).alias("prev_month"),
+        F.col("discharges").alias("previous_discharges"),
+    )
+    cond = F.col("facility_id").eqNullSafe(F.col("prev_facility_id")) & F.col("month").eqNullSafe(F.col("prev_month"))
+    return per.join(prev, cond, "left").select(
+        "facility_id",
+        "month",
+        "discharges",
+        "total_charges",
+        "previous_discharges",
+        (F.col("discharges") - F.col("previous_discharges")).alias("change"),
+    )
+
+
+def infection_ratio_by_region(infection: DataFrame) -> DataFrame:
+    """Observed against expected infections per region, year and indicator, with region-year totals.
+
+    Only rows with both counts are used. ``level`` is 'indicator' for one
+    indicator and 'region_year' for the total over indicators.
+    """
+    both = infection.where(F.col("infections_observed").isNotNull() & F.col("infections_expected").isNotNull())
+    out = both.rollup("region", "report_year", "indicator_name").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("reports"),
+        F.sum("infections_observed").alias("observed"),
+        F.sum("infections_expected").alias("expected"),
+    )
+    return out.where(F.col("gid") <= 1).select(
+        F.when(F.col("gid") == 0, "indicator").otherwise("region_year").alias("level"),
+        "region",
+        "report_year",
+        "indicator_name",
+        "reports",
+        "observed",
+        "expected",
+        F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")).alias("observed_to_expected"),
+    )

@@ -16,6 +16,7 @@ from wardbook.plans.curated_sql import (
     DRG_ROWS_CTE_SQL,
     FACILITY_CTE_SQL,
     INFECTION_CTE_SQL,
+    LANDED_DISCHARGE_CTE_SQL,
     LENIENT_YEAR_SQL,
     MDC_CTE_SQL,
     PAD_MDC_SQL,
@@ -361,3 +362,36 @@ DISCHARGES_BY_NOMINAL_DATE_SQL = f"""WITH r AS (
 SELECT nominal_date, count(*) FILTER (WHERE late IS NOT TRUE) AS on_time_rows,
        count(*) FILTER (WHERE late) AS late_rows
 FROM r GROUP BY ALL"""
+
+
+# --- month and region views ------------------------------------------------
+
+
+def monthly_facility_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.monthly_facility_volume(Inputs(spark, source_dir).landed_discharge())
+
+
+MONTHLY_FACILITY_VOLUME_SQL = f"""WITH {LANDED_DISCHARGE_CTE_SQL},
+l AS (SELECT DISTINCT * FROM landed),
+m AS (SELECT facility_id, date_trunc('month', {_NOMINAL_SQL})::DATE AS month, count(*) AS discharges,
+             sum(total_charges) AS total_charges
+      FROM l GROUP BY ALL)
+SELECT m.facility_id, m.month, m.discharges, m.total_charges, p.discharges AS previous_discharges,
+       m.discharges - p.discharges AS change
+FROM m LEFT JOIN m p ON m.facility_id IS NOT DISTINCT FROM p.facility_id
+                     AND m.month IS NOT DISTINCT FROM (p.month + INTERVAL 1 MONTH)::DATE"""
+
+
+def infection_ratio_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.infection_ratio_by_region(Inputs(spark, source_dir).infection())
+
+
+INFECTION_RATIO_BY_REGION_SQL = f"""WITH {INFECTION_CTE_SQL},
+b AS (SELECT * FROM infection WHERE infections_observed IS NOT NULL AND infections_expected IS NOT NULL),
+g AS (SELECT grouping(region, report_year, indicator_name) AS gid, region, report_year, indicator_name,
+             count(*) AS reports, CAST(sum(infections_observed) AS BIGINT) AS observed,
+             sum(infections_expected) AS expected
+      FROM b GROUP BY ROLLUP (region, report_year, indicator_name))
+SELECT CASE WHEN gid = 0 THEN 'indicator' ELSE 'region_year' END AS level, region, report_year, indicator_name,
+       reports, observed, expected, CASE WHEN expected <> 0 THEN observed / expected END AS observed_to_expected
+FROM g WHERE gid <= 1"""
