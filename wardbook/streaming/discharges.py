@@ -29,6 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook import schemas
 from wardbook.operators import analytics, arrivals, curate, quality
 from wardbook.plans.increments import load_increment
+from wardbook.session import cut_lineage
+from wardbook.sources.bounds import fits_broadcast
 from wardbook.sources.files import write_table
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,16 @@ def _start(stream: DataFrame, mode: str, checkpoint: str, sink: Callable[[DataFr
     return writer.start()
 
 
+def static_dimension(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Materialise a static dimension once for every micro-batch to reuse.
+
+    It is checkpointed in the shared folder, so batches do not recompute it,
+    and marked for broadcast when it is shown to hold at most ``max_rows``.
+    """
+    fixed = cut_lineage(df)
+    return F.broadcast(fixed) if fits_broadcast(fixed, max_rows) else fixed
+
+
 def _log_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     """Write the rows a batch changed under its batch id, replacing a replayed batch."""
     (
@@ -89,11 +101,15 @@ def zip_costs(
 ) -> StreamingQuery:
     """Per-ZIP costs kept current: state per facility id, ZIPs rolled up per batch.
 
+    ``facility`` is the stored facility table; it is materialised once and
+    reused by every batch.
+
     Distinct counts are not supported on streams, and they are not needed:
     the stream keeps one state row per facility id (bounded by the number of
     facilities), and each batch joins that small complete state to the static
     facility table and rolls it up to ZIP codes.
     """
+    facility = static_dimension(facility)
     per_facility = (
         curate.build_discharge(stream)
         .where(F.col("facility_id").isNotNull())
@@ -124,9 +140,13 @@ def facility_drg_counts(
 ) -> StreamingQuery:
     """Counts per (facility, group) after the star join, with each facility's top group.
 
+    ``drg``, ``mdc`` and ``facility`` are the stored dimension tables; they are
+    materialised once and reused by every batch.
+
     State is one row per (facility, group, category) key; each batch joins the
     complete state to the static dimensions and marks the top group.
     """
+    drg, mdc, facility = (static_dimension(d) for d in (drg, mdc, facility))
     keys = ["facility_id", "apr_drg_code", "apr_mdc_code"]
     state = (
         curate.build_discharge(stream)
