@@ -11,10 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardbook import schemas
 from wardbook.operators import curate
-from wardbook.sources.files import read_landed
+from wardbook.sources.files import read_csv_text, read_landed
 
 DISCHARGES = "discharge_records"
 FACILITIES = "facility_info"
@@ -36,24 +38,20 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-@dataclass(frozen=True)
-class Inputs:
-    spark: SparkSession
-    source_dir: str
-    spread: bool = True
+class _Curated:
+    """Curated tables derived lazily from the raw inputs of a subclass."""
 
     def raw_discharges(self) -> DataFrame:
-        raw = read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
-        return spread_small_input(raw) if self.spread else raw
+        raise NotImplementedError
 
     def raw_facilities(self) -> DataFrame:
-        return read_landed(self.spark, self.source_dir, FACILITIES, schemas.RAW_FACILITY)
+        raise NotImplementedError
 
     def drg_documents(self) -> DataFrame:
-        return read_landed(self.spark, self.source_dir, DRG_DOCUMENTS, schemas.RAW_DRG_DOCUMENT)
+        raise NotImplementedError
 
     def raw_infections(self) -> DataFrame:
-        return read_landed(self.spark, self.source_dir, INFECTIONS, schemas.RAW_INFECTION)
+        raise NotImplementedError
 
     def discharge(self) -> DataFrame:
         return curate.build_discharge(self.raw_discharges())
@@ -72,3 +70,77 @@ class Inputs:
 
     def infection(self) -> DataFrame:
         return curate.build_infection(self.raw_infections())
+
+
+@dataclass(frozen=True)
+class Inputs(_Curated):
+    """Landed tables stored as Parquet in one folder."""
+
+    spark: SparkSession
+    source_dir: str
+    spread: bool = True
+
+    def raw_discharges(self) -> DataFrame:
+        raw = read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
+        return spread_small_input(raw) if self.spread else raw
+
+    def raw_facilities(self) -> DataFrame:
+        return read_landed(self.spark, self.source_dir, FACILITIES, schemas.RAW_FACILITY)
+
+    def drg_documents(self) -> DataFrame:
+        return read_landed(self.spark, self.source_dir, DRG_DOCUMENTS, schemas.RAW_DRG_DOCUMENT)
+
+    def raw_infections(self) -> DataFrame:
+        return read_landed(self.spark, self.source_dir, INFECTIONS, schemas.RAW_INFECTION)
+
+
+@dataclass(frozen=True)
+class LandedFiles(_Curated):
+    """Landed files as delivered: header CSV extracts and column-oriented JSON catalogs.
+
+    CSV headers map to raw column names ('APR DRG Code' becomes
+    'apr_drg_code'); absent columns are NULL. ``source_file`` and
+    ``received_at`` come from each file's name and modification time; CSV
+    gives no line numbers, so ``line_number`` is NULL.
+    """
+
+    spark: SparkSession
+    discharge_paths: tuple[str, ...]
+    facility_paths: tuple[str, ...]
+    drg_paths: tuple[str, ...]
+    infection_paths: tuple[str, ...] = ()
+    sep: str = ","
+    multi_line: bool = False
+
+    def _csv(self, paths: tuple[str, ...], schema: T.StructType) -> DataFrame:
+        text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+        df = read_csv_text(self.spark, list(paths), sep=self.sep, multi_line=self.multi_line, with_file=True)
+        present = set(df.columns)
+        cols = []
+        for f in schema.fields:
+            if f.name == "source_file":
+                cols.append(F.col("_file_name").alias("source_file"))
+            elif f.name == "received_at":
+                cols.append(F.col("_file_modified").alias("received_at"))
+            elif f.name in text and f.name in present:
+                cols.append(F.col(f.name))
+            else:
+                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        return df.select(*cols)
+
+    def raw_discharges(self) -> DataFrame:
+        return self._csv(self.discharge_paths, schemas.RAW_DISCHARGE)
+
+    def raw_facilities(self) -> DataFrame:
+        return self._csv(self.facility_paths, schemas.RAW_FACILITY)
+
+    def drg_documents(self) -> DataFrame:
+        docs = self.spark.read.text(list(self.drg_paths), wholetext=True)
+        return docs.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("body"),
+        )
+
+    def raw_infections(self) -> DataFrame:
+        return self._csv(self.infection_paths, schemas.RAW_INFECTION)

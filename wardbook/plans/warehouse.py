@@ -201,13 +201,18 @@ def daily_warehouse_load(
     are not rolled back. Without it the report is returned for inspection.
     Rerunning into the same ``out_dir`` replaces every table.
     """
-    out = _out(spark, out_dir, "warehouse")
-    i = Inputs(spark, source_dir)
-    write_discharge(i.raw_discharges(), out)
-    write_medical_facility(i.raw_facilities(), out)
-    write_drg_code(i.drg_documents(), out)
-    write_mdc_code(i.raw_discharges(), out)
-    report = validate_stored(spark, out, expectations)
+    return load_warehouse(Inputs(spark, source_dir), _out(spark, out_dir, "warehouse"), expectations, strict)
+
+
+def load_warehouse(
+    inputs, out_dir: str, expectations: Expectations = Expectations(), strict: bool = False
+) -> DataFrame:
+    """The reload over any inputs (landed tables or delivered CSV and JSON files)."""
+    write_discharge(inputs.raw_discharges(), out_dir)
+    write_medical_facility(inputs.raw_facilities(), out_dir)
+    write_drg_code(inputs.drg_documents(), out_dir)
+    write_mdc_code(inputs.raw_discharges(), out_dir)
+    report = validate_stored(inputs.spark, out_dir, expectations)
     if strict:
         quality.enforce(report)
     return report

@@ -34,13 +34,16 @@ def read_csv_text(
     sep: str = ",",
     multi_line: bool = False,
     columns: Sequence[str] | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """Read header CSV files with every column as text.
 
     Headers are mapped to snake case ('APR DRG Code' becomes 'apr_drg_code').
     Columns are selected by name rather than position, so files may carry
     extra columns in any order. Doubled quotes inside quoted cells are read as
-    one quote, and ``multi_line`` allows line breaks inside quoted cells.
+    one quote, and ``multi_line`` allows line breaks inside quoted cells. With
+    ``with_file`` each row also carries its file's name (``_file_name``) and
+    modification time (``_file_modified``).
     """
     reader = (
         spark.read.option("header", True)
@@ -52,7 +55,13 @@ def read_csv_text(
         .option("mode", "PERMISSIVE")
     )
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    df = df.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in df.columns])
+    meta = []
+    if with_file:
+        meta = [
+            F.col("_metadata.file_name").alias("_file_name"),
+            F.col("_metadata.file_modification_time").alias("_file_modified"),
+        ]
+    df = df.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in df.columns] + meta)
     if columns is not None:
         present = set(df.columns)
         df = df.select(
@@ -123,7 +132,7 @@ def read_by_extension(spark: SparkSession, path: str, infer_types: bool = True)
         from wardbook.sources.column_json import column_json_to_rows, infer_cell_types
 
         docs = spark.read.text(path, wholetext=True).select(
-            F.input_file_name().alias("file_name"), F.col("value").alias("body")
+            F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")
         )
         rows = column_json_to_rows(docs, columns=None)
         return infer_cell_types(rows) if infer_types else rows
