@@ -53,7 +53,10 @@ def _refine(vals: DataFrame, wide: DataFrame, keys: list[str], buckets: int) ->
     """
     width = (F.col("hi") - F.col("lo")) / buckets
     inside = _null_safe_join(vals, wide, keys).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+    # a bracket whose values are all equal is one bucket
+    bucket = F.when(
+        F.col("hi") > F.col("lo"), F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))
+    ).otherwise(F.lit(0)).cast("int")
     hist = inside.groupBy(*keys, "t", "below", "r", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
     )

@@ -91,7 +91,7 @@ def score_charges(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "severity",
         "total_charges",
         F.expm1("prediction").alias("expected_charges"),
-        (F.col("total_charges") / F.expm1("prediction")).alias("charge_ratio"),
+        F.try_divide(F.col("total_charges"), F.expm1("prediction")).alias("charge_ratio"),
     )
 
 
