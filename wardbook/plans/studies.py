@@ -7,24 +7,28 @@ answer is exact, a ``*_SQL`` constant restates it in plain SQL (DuckDB).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook import schemas
 from wardbook.operators import distributions, entities, models
-from wardbook.plans.analyses import ENRICHED_DISCHARGES_SQL, enriched_discharges_frame
-from wardbook.plans.curated_sql import LANDED_DISCHARGE_CTE_SQL, lenient_double_sql
+from wardbook.plans import analyses
+from wardbook.plans.curated_sql import LANDED_DISCHARGE_CTE_SQL
 from wardbook.plans.inputs import Inputs
 from wardbook.session import new_run_dir
 from wardbook.sources.files import read_table, write_table
 
+
 def enriched_discharges(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide star join partitioned by severity, replacing it, and read it back."""
     path = f"{out_dir.rstrip('/') if out_dir else new_run_dir(spark, 'enriched')}/enriched_discharge"
-    df = enriched_discharges_frame(spark, source_dir)
+    df = analyses.enriched_discharges_frame(spark, source_dir)
     write_table(df, path, partition_by=schemas.DISCHARGE_PARTITION)
     return read_table(spark, path, df.schema)
 
 
+# the stored wide table holds exactly the rows of the star join
+ENRICHED_DISCHARGES_SQL = analyses.ENRICHED_DISCHARGES_SQL
+
+
 def charge_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return distributions.charge_outlier_flags(Inputs(spark, source_dir).landed_discharge())
 
