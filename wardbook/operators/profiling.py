@@ -53,23 +53,16 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     text = {f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)}
     cells = raw.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"),
-                        (F.col(c).rlike(r"^\s*$") if c in text else F.lit(False)).alias("blank"),
-                    )
-                    for c in cols
-                ]
-            )
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
         ).alias("cell")
     ).select("cell.*")
-    distinct_cells = cells.groupBy("column_name", "value", "blank").agg(F.count(F.lit(1)).alias("n"))
+    distinct_cells = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # blankness depends on the value only, so it is tested once per distinct value
+    blank = F.col("column_name").isin(sorted(text)) & F.col("value").rlike(r"^\s*$")
     per_column = distinct_cells.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blank_count"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_count"),
         F.count("value").alias("distinct_count"),
     )
     # every column gets a row, with zeros when the table is empty
