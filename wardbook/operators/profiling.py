@@ -90,10 +90,15 @@ def facility_discharge_sample(raw: DataFrame, facility_id: str, n: int = 50) ->
     """Up to n raw lines of one facility, matching the id as a number.
 
     '07031' and '7031' match each other; NULL or non-numeric ids never match.
+    A numeric match cannot be pushed into the scan, so the first pass reads
+    only the id and the landing-order columns to find the first n lines; the
+    second reads whole rows of just those files, with the file names pushed
+    into the Parquet scan, and keeps the same n lines.
     """
     wanted = lenient_double(F.lit(facility_id))
-    matching = raw.where(lenient_double("facility_id") == wanted)
+    matches = lenient_double("facility_id") == wanted
     order = [F.col(c).asc_nulls_last() for c in LANDING_ORDER]
+    first = raw.where(matches).select(*LANDING_ORDER).orderBy(*order).limit(n).collect()
     cols = [
         "facility_id",
         "facility_name",
@@ -108,4 +113,11 @@ def facility_discharge_sample(raw: DataFrame, facility_id: str, n: int = 50) ->
         "line_number",
         "received_at",
     ]
-    return _numbered(matching, order, n, cols)
+    near = raw.where(matches)
+    if all(r.source_file is not None and r.line_number is not None for r in first):
+        # every line of the first n is among these files and line numbers, and any
+        # other matching line there sorts after them
+        files = sorted({r.source_file for r in first})
+        lines = sorted({r.line_number for r in first})
+        near = near.where(F.col("source_file").isin(files) & F.col("line_number").isin(lines))
+    return _numbered(near, order, n, cols)
