@@ -2,7 +2,7 @@
 
 These common table expressions define the curated discharge, facility,
 catalog, category and infection tables over the landed tables with the same
-rules as :mod:`wardbook.operators.curate`. The reference queries of the jobs
+rules as :mod:`wardbook.operators.curate`. The cross-check queries of the jobs
 start from them, so an independent engine can check every job's answer.
 """
 

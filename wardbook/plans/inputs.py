@@ -34,8 +34,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the columns the job reads, so column pruning still reaches the scan. A
     scan of many files already has enough partitions and is left alone.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext cannot tell; leave the scan as it is
+        return df
+    return df.repartition(target) if scan_tasks < target else df
 
 
 class _Curated:
