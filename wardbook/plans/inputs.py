@@ -82,7 +82,9 @@ class Inputs(_Curated):
 
     spark: SparkSession
     source_dir: str
-    spread: bool = True
+    # row-level jobs (wide joins, writes of every line) ask for spread scans;
+    # aggregations reduce a single scan task quickly enough on their own
+    spread: bool = False
 
     def raw_discharges(self) -> DataFrame:
         raw = read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)

@@ -241,7 +241,7 @@ def quarantine_malformed_discharges(
     reasons. Returns one row per quarantined (source_file, line_number).
     """
     out = _out(spark, out_dir, "quarantine")
-    raw = Inputs(spark, source_dir).raw_discharges()
+    raw = Inputs(spark, source_dir, spread=True).raw_discharges()
     flagged = quality.with_reasons(raw, max_amount)
     clean = flagged.where(F.size("reasons") == 0).select(*curate.discharge_columns())
     write_table(clean, f"{out}/{DISCHARGE_TABLE}", partition_by=schemas.DISCHARGE_PARTITION)
