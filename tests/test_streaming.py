@@ -49,10 +49,13 @@ def test_checks_keep_running_observations_across_restarts(spark, scratch):
 
 
 def test_intake_windows_count_rows_and_files(spark, scratch):
-    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     _land(spark, landing, 3, range(2, 6), copies=2)
-    streams.intake_windows(streams.read_landing(spark, landing), log, ckpt).awaitTermination()
+    streams.intake_windows(streams.read_landing(spark, landing), out, ckpt, lateness="0 seconds").awaitTermination()
     _land(spark, landing, 4, range(2, 4))
-    streams.intake_windows(streams.read_landing(spark, landing), log, ckpt).awaitTermination()
-    got = {(r.window_start.day, r.facility_id): (r.rows, r.files) for r in streams.read_intake_windows(spark, log).collect()}
+    streams.intake_windows(streams.read_landing(spark, landing), out, ckpt, lateness="0 seconds").awaitTermination()
+    got = {(r.window_start.day, r.facility_id): (r.rows, r.files) for r in streams.read_intake_windows(spark, out, ckpt).collect()}
     assert got == {(3, "0"): (4, 1), (3, "1"): (4, 1), (4, "0"): (1, 1), (4, "1"): (1, 1)}
+    # the first day's windows were written once, as soon as the second day landed
+    closed = {r.window.start.day for r in spark.read.parquet(out).collect()}
+    assert closed == {3}

@@ -11,10 +11,12 @@ its first attempt wrote.
 * Aggregations whose state is bounded by a key domain (facilities, codes,
   check observations, nominal dates) keep their state in the checkpoint and
   write the complete, current result after every batch.
-* Aggregations over time or files (daily intake windows, per-file quality)
-  run in update mode with a watermark where time allows it: each batch logs
-  the rows it changed under its batch id, and the current answer is the
-  latest logged row per key.
+* Daily intake windows run in append mode with a watermark: each window is
+  written once, when it can no longer change, and still-open windows are read
+  from the checkpointed state.
+* Per-file quality runs in update mode: each batch logs the rows it changed
+  under its batch id, and the current answer is the latest logged row per
+  file.
 """
 
 from __future__ import annotations
@@ -214,38 +216,51 @@ def nominal_date_counts(
 
 
 def intake_windows(
-    stream: DataFrame, log_dir: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
+    stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
 ) -> StreamingQuery:
     """Landed rows per facility and file in daily windows of landing time.
 
-    The watermark lets Spark drop the state of windows older than
-    ``lateness`` behind the newest landing seen. Rows are kept per
-    (window, facility, file) so that the distinct file count is exact.
+    Append mode with a watermark: a window is written once, when the newest
+    landing seen is ``lateness`` past its end, and its state is then dropped.
+    The Parquet file sink records each batch in its own log, so a replayed
+    batch is not written twice. Rows are kept per (window, facility, file) so
+    that the distinct file count is exact; :func:`read_intake_windows` rolls
+    them up.
     """
     per = (
         stream.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", "1 day").alias("w"), "facility_id", "source_file")
+        .groupBy(F.window("received_at", "1 day").alias("window"), "facility_id", "source_file")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "facility_id",
-            "source_file",
-            "rows",
-        )
     )
+    writer = (
+        per.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .queryName("intake_windows")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        _log_batch(changed, log_dir, batch_id)
-
-    return _start(per, "update", checkpoint, sink, "intake_windows", available_now)
 
+def read_intake_windows(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """Every (window, facility): the closed windows written so far plus the open ones.
 
-def read_intake_windows(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Current (window, facility) rows and distinct files from the intake log."""
-    latest = latest_per_key(spark.read.parquet(log_dir), ["window_start", "facility_id", "source_file"])
-    return latest.groupBy("window_start", "window_end", "facility_id").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files")
+    Open windows are read from the query's state in the checkpoint (Spark's
+    state data source), so the answer covers every landed row even before its
+    window closes.
+    """
+    closed = spark.read.parquet(out_dir).select("window", "facility_id", "source_file", "rows")
+    open_ = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.window").alias("window"),
+        F.col("key.facility_id").alias("facility_id"),
+        F.col("key.source_file").alias("source_file"),
+        F.col("value.count").alias("rows"),
+    )
+    return (
+        closed.unionByName(open_)
+        .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "facility_id")
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
     )
 
 
