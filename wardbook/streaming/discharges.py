@@ -14,9 +14,10 @@ its first attempt wrote.
 * Daily intake windows run in append mode with a watermark: each window is
   written once, when it can no longer change, and still-open windows are read
   from the checkpointed state.
-* Per-file quality runs in update mode: each batch logs the rows it changed
-  under its batch id, and the current answer is the latest logged row per
-  file.
+* Per-file quality runs in update mode with a watermark: each batch logs the
+  rows it changed under its batch id, the state of past landing days is
+  dropped, and the current answer sums the latest logged row of each landing
+  per file.
 """
 
 from __future__ import annotations
@@ -265,21 +266,36 @@ def read_intake_windows(spark: SparkSession, out_dir: str, checkpoint: str) -> D
 
 
 def file_quality(
-    stream: DataFrame, log_dir: str, checkpoint: str, max_amount: float = quality.MAX_AMOUNT, available_now: bool = True
+    stream: DataFrame,
+    log_dir: str,
+    checkpoint: str,
+    max_amount: float = quality.MAX_AMOUNT,
+    lateness: str = "1 day",
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Per landed file: rows, first landing and lines that would be quarantined."""
+    """Per landed file and landing day: rows, first landing and lines that would be quarantined.
+
+    The state is keyed by file and landing day and dropped once the watermark
+    passes the day, so it stays bounded however many files land over the
+    years; a file delivered again on a later day gets a new key.
+    """
     reasons = quality.quarantine_reasons(stream, max_amount)
     flagged = stream.select("source_file", "received_at", reasons.alias("reasons"))
 
     def has(*names: str):
         return F.exists("reasons", lambda r: r.isin(list(names)))
 
-    per = flagged.groupBy("source_file").agg(
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.size("reasons") > 0).alias("bad_rows"),
-        F.count_if(has("bad_total_charges", "charges_out_of_range")).alias("bad_charges"),
-        F.count_if(has("bad_drg_code", "bad_mdc_code")).alias("bad_codes"),
+    per = (
+        flagged.withWatermark("received_at", lateness)
+        .groupBy("source_file", F.window("received_at", "1 day").alias("landing_day"))
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.size("reasons") > 0).alias("bad_rows"),
+            F.count_if(has("bad_total_charges", "charges_out_of_range")).alias("bad_charges"),
+            F.count_if(has("bad_drg_code", "bad_mdc_code")).alias("bad_codes"),
+        )
+        .withColumn("landing_day", F.col("landing_day.start"))
     )
 
     def sink(changed: DataFrame, batch_id: int) -> None:
@@ -289,6 +305,12 @@ def file_quality(
 
 
 def read_file_quality(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Current per-file quality counts from the log."""
-    latest = latest_per_key(spark.read.parquet(log_dir), ["source_file"])
-    return latest.select("source_file", "first_received_at", "rows", "bad_rows", "bad_charges", "bad_codes")
+    """Current per-file quality counts: the latest logged row per landing, summed per file."""
+    latest = latest_per_key(spark.read.parquet(log_dir), ["source_file", "landing_day"])
+    return latest.groupBy("source_file").agg(
+        F.min("first_received_at").alias("first_received_at"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
+        F.sum("bad_charges").cast("bigint").alias("bad_charges"),
+        F.sum("bad_codes").cast("bigint").alias("bad_codes"),
+    )
