@@ -59,3 +59,22 @@ def test_intake_windows_count_rows_and_files(spark, scratch):
     # the first day's windows were written once, as soon as the second day landed
     closed = {r.window.start.day for r in spark.read.parquet(out).collect()}
     assert closed == {3}
+
+
+def test_file_quality_adds_up_redeliveries(spark, scratch):
+    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    _land(spark, landing, 3, range(2, 6))
+    streams.file_quality(streams.read_landing(spark, landing), log, ckpt, max_amount=3).awaitTermination()
+    # the same file delivered again two days later
+    rows = [
+        dict(source_file="discharges_20100103_000001.csv", line_number=n, total_charges=str(n), apr_drg_code="5",
+             apr_mdc_code="1", received_at=dt.datetime(2010, 1, 5, 9, tzinfo=dt.timezone.utc))
+        for n in range(2, 6)
+    ]
+    raw_discharges(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{landing}/day=5")
+    streams.file_quality(streams.read_landing(spark, landing), log, ckpt, max_amount=3).awaitTermination()
+    got = streams.read_file_quality(spark, log).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.rows, r.bad_rows, r.bad_charges, r.bad_codes) == (8, 4, 4, 0)
+    assert r.first_received_at.day == 3
