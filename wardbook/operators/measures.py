@@ -274,3 +274,19 @@ def infection_ratio_by_region(infection: DataFrame) -> DataFrame:
         "expected",
         F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")).alias("observed_to_expected"),
     )
+
+
+def facility_drg_trend(landed: DataFrame) -> DataFrame:
+    """Distinct landed lines per facility, diagnosis group and nominal month, with each group's share.
+
+    The share is the group's lines over all lines of the facility in that
+    month, to watch how a hospital's case mix moves. Copies of a line count
+    once; the window runs over the aggregated (facility, month) groups.
+    """
+    lines = landed.dropDuplicates(["source_file", "line_number"])
+    month = F.trunc(nominal_file_date("source_file"), "month")
+    per = lines.groupBy("facility_id", month.alias("month"), "apr_drg_code").agg(
+        F.count(F.lit(1)).alias("discharges")
+    )
+    total = F.sum("discharges").over(Window.partitionBy("facility_id", "month"))
+    return per.withColumn("share", F.col("discharges") / total)

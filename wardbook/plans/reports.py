@@ -395,3 +395,16 @@ g AS (SELECT grouping(region, report_year, indicator_name) AS gid, region, repor
 SELECT CASE WHEN gid = 0 THEN 'indicator' ELSE 'region_year' END AS level, region, report_year, indicator_name,
        reports, observed, expected, CASE WHEN expected <> 0 THEN observed / expected END AS observed_to_expected
 FROM g WHERE gid <= 1"""
+
+
+def facility_drg_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.facility_drg_trend(Inputs(spark, source_dir).landed_discharge())
+
+
+FACILITY_DRG_TREND_SQL = f"""WITH {LANDED_DISCHARGE_CTE_SQL},
+l AS (SELECT DISTINCT * FROM landed),
+g AS (SELECT facility_id, date_trunc('month', {_NOMINAL_SQL})::DATE AS month, apr_drg_code, count(*) AS discharges
+      FROM l GROUP BY facility_id, month, apr_drg_code)
+SELECT facility_id, month, apr_drg_code, discharges,
+       discharges / sum(discharges) OVER (PARTITION BY facility_id, month) AS share
+FROM g"""
