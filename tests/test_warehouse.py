@@ -82,3 +82,22 @@ def test_incremental_load_loads_each_line_once(spark, scratch):
     assert got.count() == 16
     assert got.select("source_file", "line_number").distinct().count() == 16
     assert got.columns == [f.name for f in schemas.LANDED_DISCHARGE.fields]
+
+
+def test_batch_stopped_before_its_ledger_reruns_cleanly(spark, scratch):
+    from wardbook.plans.increments import LOAD_BATCH
+
+    table = f"{scratch}/inc"
+    first = raw_discharges(spark, _landing(3, range(2, 8)))
+    second = raw_discharges(spark, _landing(4, range(2, 6)) + _landing(3, range(6, 10)))
+    load_increment(first, table, "b1")
+    # the stopped attempt wrote its table rows but never recorded them in the ledger
+    partial = curate.build_landed_discharge(second).dropDuplicates(["source_file", "line_number"])
+    partial.withColumn(LOAD_BATCH, F.lit("b2")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("apr_severity_of_illness_code", LOAD_BATCH).parquet(table)
+    assert load_increment(second, table, "b2") == 6
+    assert load_increment(second, table, "b3") == 0
+    got = read_incremental_table(spark, table)
+    assert got.count() == 12
+    assert got.select("source_file", "line_number").distinct().count() == 12
