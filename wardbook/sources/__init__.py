@@ -1,0 +1 @@
+"""Readers, writers and size checks for landed files and stored tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over discharge files as they land."""
