@@ -52,3 +52,20 @@ def test_zero_pad_matches_python(spark, values, width):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse.zero_pad(F.col("v"), width)).collect()]
     assert got == [python_zero_pad(v, width) for v in values]
+
+
+def python_lenient_double(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=40))
+def test_lenient_double_matches_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse.lenient_double(F.col("v"))).collect()]
+    assert got == [python_lenient_double(v) for v in values]
