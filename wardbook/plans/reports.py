@@ -30,6 +30,7 @@ from wardbook.sources.column_json import logical_row_counts
 
 
 def charges_by_severity_and_mdc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges, charges and costs per category and severity."""
     return measures.charges_by_severity_and_mdc(Inputs(spark, source_dir).discharge())
 
 
@@ -40,6 +41,7 @@ FROM discharge GROUP BY ALL"""
 
 
 def average_charge_by_drg_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean charge and stay per group and severity."""
     return measures.average_charge_by_drg_severity(Inputs(spark, source_dir).discharge())
 
 
@@ -50,6 +52,7 @@ FROM discharge GROUP BY ALL"""
 
 
 def cost_to_charge_ratio_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total costs over total charges per facility."""
     return measures.cost_to_charge_ratio_by_facility(Inputs(spark, source_dir).discharge())
 
 
@@ -60,6 +63,7 @@ FROM discharge WHERE total_charges IS NOT NULL AND total_costs IS NOT NULL GROUP
 
 
 def length_of_stay_percentiles_by_drg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th percentile stay per group."""
     return measures.length_of_stay_percentiles_by_drg(Inputs(spark, source_dir).discharge())
 
 
@@ -71,6 +75,7 @@ FROM discharge WHERE days_of_stay IS NOT NULL GROUP BY ALL"""
 
 
 def demographic_charge_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges and charges by age group and gender with subtotals."""
     return measures.demographic_charge_summary(Inputs(spark, source_dir).discharge())
 
 
@@ -81,6 +86,7 @@ FROM discharge GROUP BY ROLLUP (age_group, gender)"""
 
 
 def severity_mortality_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges by severity against mortality risk."""
     return measures.severity_mortality_crosstab(Inputs(spark, source_dir).discharge())
 
 
@@ -96,6 +102,7 @@ FROM discharge GROUP BY ALL"""
 
 
 def payer_mix_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each facility's discharges by primary payer."""
     return measures.payer_mix_by_facility(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -105,6 +112,7 @@ FROM discharge_records GROUP BY facility_id, payment_typology_1"""
 
 
 def emergency_share_by_zip3(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of discharges through the emergency department per patient ZIP area."""
     return measures.emergency_share_by_zip3(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -115,6 +123,7 @@ FROM discharge_records GROUP BY ALL"""
 
 
 def charge_per_day_by_drg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges per day of stay per group."""
     return measures.charge_per_day_by_drg(Inputs(spark, source_dir).discharge())
 
 
@@ -125,6 +134,7 @@ FROM discharge WHERE total_charges IS NOT NULL AND days_of_stay > 0 GROUP BY ALL
 
 
 def cumulative_charges_by_received_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges landed per day and the running total."""
     raw = Inputs(spark, source_dir).raw_discharges()
     landed = raw.select("received_at", *curate.discharge_columns())
     return measures.cumulative_charges_by_received_day(landed)
@@ -141,6 +151,7 @@ FROM d"""
 
 
 def category_description_consensus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One description per category code, chosen by majority."""
     return measures.category_description_consensus(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -153,6 +164,7 @@ SELECT code, description, rows, variants FROM r WHERE pick = 1"""
 
 
 def mdc_description_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category codes that carry several descriptions in the discharge lines."""
     return measures.mdc_description_conflicts(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -168,6 +180,7 @@ FROM c WHERE code IS NOT NULL GROUP BY code HAVING count(DISTINCT description) >
 
 
 def facility_infection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed against expected infections per facility and year."""
     return measures.facility_infection_summary(Inputs(spark, source_dir).infection())
 
 
@@ -183,6 +196,7 @@ FROM infection GROUP BY ALL"""
 
 
 def year_over_year_infections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in observed infections per facility and indicator from year to year."""
     return measures.year_over_year_infections(Inputs(spark, source_dir).infection())
 
 
@@ -200,6 +214,7 @@ FROM o LEFT JOIN o p ON o.facility_id = p.facility_id AND o.indicator_name = p.i
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count fact rows whose facility, group or category key is NULL or has no dimension row."""
     i = Inputs(spark, source_dir)
     return quality.referential_integrity(i.discharge(), i.medical_facility(), i.drg_code(), i.mdc_code())
 
@@ -219,6 +234,7 @@ UNION ALL {_integrity_sql('mdc', 'apr_mdc_code', 'apr_mdc_code', 'code')}"""
 
 
 def drg_mdc_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count discharges whose category differs from the catalog's category for their group."""
     i = Inputs(spark, source_dir)
     return quality.drg_mdc_mismatch(i.discharge(), i.drg_code())
 
@@ -230,6 +246,7 @@ WHERE g.mdc_code IS DISTINCT FROM d.apr_mdc_code GROUP BY ALL"""
 
 
 def drg_catalog_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group codes used but missing from the catalog, and catalog codes never used."""
     i = Inputs(spark, source_dir)
     return quality.drg_catalog_coverage(i.discharge(), i.drg_code())
 
@@ -242,6 +259,7 @@ FROM u FULL OUTER JOIN c ON u.code = c.code WHERE u.code IS NULL OR c.code IS NU
 
 
 def facility_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List facility ids listed more than once, which multiply discharges in joins."""
     return quality.facility_id_duplicates(Inputs(spark, source_dir).raw_facilities())
 
 
@@ -257,6 +275,7 @@ def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def input_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per input and in total, counting catalog documents by their logical rows."""
     i = Inputs(spark, source_dir)
     return profiling.input_row_counts(
         {
@@ -277,6 +296,7 @@ SELECT * FROM c UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM c"""
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, blanks and distinct values of every raw discharge column."""
     return profiling.raw_null_profile(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -294,6 +314,7 @@ RAW_NULL_PROFILE_SQL = "\nUNION ALL ".join(
 
 
 def preview_raw_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first landed rows in landing order."""
     return profiling.preview_raw_rows(Inputs(spark, source_dir).raw_discharges(), n=n)
 
 
@@ -303,6 +324,7 @@ FROM discharge_records ORDER BY received_at, source_file, line_number LIMIT 5"""
 
 
 def facility_discharge_sample(spark: SparkSession, source_dir: str, facility_id: str = "7031", n: int = 50) -> DataFrame:
+    """Up to fifty raw lines of one facility, matching the id as a number."""
     return profiling.facility_discharge_sample(Inputs(spark, source_dir).raw_discharges(), facility_id, n=n)
 
 
@@ -317,6 +339,7 @@ FROM m ORDER BY received_at, source_file, line_number LIMIT 50"""
 
 
 def duplicate_discharge_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files whose lines landed more than once."""
     return arrivals.duplicate_discharge_lines(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -327,6 +350,7 @@ FROM l GROUP BY source_file HAVING count(*) FILTER (WHERE n > 1) > 0"""
 
 
 def late_file_arrivals(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Files that landed well after the date their name carries."""
     return arrivals.late_file_arrivals(Inputs(spark, source_dir).raw_discharges(), days=days)
 
 
@@ -341,6 +365,7 @@ FROM s WHERE delay > 7 * 86400"""
 
 
 def late_reported_discharges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharge years against landing months, flagging years reported after they closed."""
     return arrivals.late_reported_discharges(Inputs(spark, source_dir).raw_discharges())
 
 
@@ -352,6 +377,7 @@ FROM r GROUP BY ALL"""
 
 
 def discharges_by_nominal_date(spark: SparkSession, source_dir: str, late_days: int = 14) -> DataFrame:
+    """On-time and late lines per nominal file date, as files land."""
     return arrivals.discharges_by_nominal_date(Inputs(spark, source_dir).raw_discharges(), late_days=late_days)
 
 
@@ -368,6 +394,7 @@ FROM r GROUP BY ALL"""
 
 
 def monthly_facility_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct landed lines and charges per facility and month, against the month before."""
     return measures.monthly_facility_volume(Inputs(spark, source_dir).landed_discharge())
 
 
@@ -383,6 +410,7 @@ FROM m LEFT JOIN m p ON m.facility_id IS NOT DISTINCT FROM p.facility_id
 
 
 def infection_ratio_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed against expected infections per region, year and indicator."""
     return measures.infection_ratio_by_region(Inputs(spark, source_dir).infection())
 
 
@@ -398,6 +426,7 @@ FROM g WHERE gid <= 1"""
 
 
 def facility_drg_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each diagnosis group's share of a facility's discharges, month by month."""
     return measures.facility_drg_trend(Inputs(spark, source_dir).landed_discharge())
 
 

@@ -30,6 +30,7 @@ ENRICHED_DISCHARGES_SQL = analyses.ENRICHED_DISCHARGES_SQL
 
 
 def charge_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose charges exceed q3 + 3 IQR of their group and severity (exact quantiles)."""
     return distributions.charge_outlier_flags(Inputs(spark, source_dir).landed_discharge())
 
 
@@ -46,26 +47,31 @@ WHERE l.total_charges > g.q3 + 3 * (g.q3 - g.q1)"""
 
 
 def approx_charge_quantiles_by_drg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile charge per group."""
     return distributions.approx_charge_quantiles_by_drg(Inputs(spark, source_dir).discharge())
 
 
 def approx_distinct_facilities_by_zip3(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct facilities per patient ZIP area."""
     return distributions.approx_distinct_facilities_by_zip3(Inputs(spark, source_dir).raw_discharges())
 
 
 def approx_top_drgs_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups holding at least one percent of all discharges."""
     return distributions.approx_top_drgs_by_volume(Inputs(spark, source_dir).raw_discharges())
 
 
 def stratified_discharge_sample(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """A repeatable one-percent sample of distinct lines within each severity."""
     return distributions.stratified_discharge_sample(
         Inputs(spark, source_dir).landed_discharge(), fraction=fraction, seed=seed
     )
 
 
 def facility_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match unknown facility ids to facilities by normalised name."""
     i = Inputs(spark, source_dir)
     return entities.facility_name_reconciliation(i.raw_discharges(), i.raw_facilities())
 
@@ -82,6 +88,7 @@ FROM u LEFT JOIN n ON u.normalised_name = n.normalised_name GROUP BY u.facility_
 
 
 def facility_entity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected groups of facility ids sharing a certificate or normalised name."""
     return entities.facility_entity_groups(Inputs(spark, source_dir).raw_facilities())
 
 
@@ -98,6 +105,7 @@ def long_stay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def facility_location_clusters(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """k-means clusters of facility coordinates."""
     from wardbook.operators.curate import dedupe_medical_facility
 
     return models.facility_location_clusters(dedupe_medical_facility(Inputs(spark, source_dir).medical_facility()), k=k)
