@@ -77,3 +77,20 @@ def test_read_by_extension(spark, tmp_path):
     assert dict(csv.dtypes)["discharge_year"] == "int"
     docs = read_by_extension(spark, paths["drg_codes.json"])
     assert sorted(r.drg for r in docs.collect()) == [7, 38, 776]
+
+
+def test_several_extracts_with_other_column_orders(spark, tmp_path):
+    # made-up extracts: the second orders its columns differently, adds one and quotes a line break
+    first = tmp_path / "a.csv"
+    first.write_text("Facility ID,Total Charges,APR DRG Code\n1,10.5,7\n2,$3,38\n")
+    second = tmp_path / "b.csv"
+    second.write_text('APR DRG Code,Extra,Facility ID,Total Charges,Facility Name\n776,x,3,4e2,"Line\nBreak"\n')
+    inputs = LandedFiles(spark, (str(first), str(second)), (), (), multi_line=True)
+    rows = {r.facility_id: r for r in inputs.discharge().collect()}
+    assert {k: (r.apr_drg_code, r.total_charges) for k, r in rows.items()} == {
+        "1": ("007", 10.5),
+        "2": ("038", None),
+        "3": ("776", 400.0),
+    }
+    names = {r.facility_id: r.facility_name for r in inputs.raw_discharges().collect()}
+    assert names["3"] == "Line\nBreak" and names["1"] is None

@@ -39,11 +39,14 @@ def read_csv_text(
     """Read header CSV files with every column as text.
 
     Headers are mapped to snake case ('APR DRG Code' becomes 'apr_drg_code').
-    Columns are selected by name rather than position, so files may carry
-    extra columns in any order. Doubled quotes inside quoted cells are read as
-    one quote, and ``multi_line`` allows line breaks inside quoted cells. With
-    ``with_file`` each row also carries its file's name (``_file_name``) and
-    modification time (``_file_modified``).
+    Spark takes one header per read and maps the other files' cells by
+    position, so each path is read on its own and the parts are combined by
+    column name: files under one path share a layout, different paths may
+    order their columns differently or carry extra ones (missing columns are
+    NULL). Doubled quotes inside quoted cells are read as one quote, and
+    ``multi_line`` allows line breaks inside quoted cells. With ``with_file``
+    each row also carries its file's name (``_file_name``) and modification
+    time (``_file_modified``).
     """
     reader = (
         spark.read.option("header", True)
@@ -54,14 +57,19 @@ def read_csv_text(
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
     )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     meta = []
     if with_file:
         meta = [
             F.col("_metadata.file_name").alias("_file_name"),
             F.col("_metadata.file_modification_time").alias("_file_modified"),
         ]
-    df = df.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in df.columns] + meta)
+    parts = []
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        part = reader.csv(path)
+        parts.append(part.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in part.columns] + meta))
+    df = parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part, allowMissingColumns=True)
     if columns is not None:
         present = set(df.columns)
         df = df.select(
