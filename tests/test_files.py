@@ -94,3 +94,11 @@ def test_several_extracts_with_other_column_orders(spark, tmp_path):
     }
     names = {r.facility_id: r.facility_name for r in inputs.raw_discharges().collect()}
     assert names["3"] == "Line\nBreak" and names["1"] is None
+
+
+def test_inputs_not_delivered_read_as_empty(spark, tmp_path):
+    paths = _files(tmp_path)
+    inputs = LandedFiles(spark, (paths["discharges.csv"],), (), ())
+    assert inputs.raw_facilities().count() == 0 and inputs.infection().count() == 0
+    assert inputs.drg_code().count() == 0
+    assert inputs.discharge().count() == 9

@@ -119,6 +119,9 @@ class LandedFiles(_Curated):
     multi_line: bool = False
 
     def _csv(self, paths: tuple[str, ...], schema: T.StructType) -> DataFrame:
+        if not paths:
+            # an input that was not delivered reads as empty
+            return self.spark.createDataFrame([], schema)
         text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
         df = read_csv_text(self.spark, list(paths), sep=self.sep, multi_line=self.multi_line, with_file=True)
         present = set(df.columns)
@@ -141,6 +144,8 @@ class LandedFiles(_Curated):
         return self._csv(self.facility_paths, schemas.RAW_FACILITY)
 
     def drg_documents(self) -> DataFrame:
+        if not self.drg_paths:
+            return self.spark.createDataFrame([], schemas.RAW_DRG_DOCUMENT)
         docs = self.spark.read.text(list(self.drg_paths), wholetext=True)
         return docs.select(
             F.col("_metadata.file_name").alias("file_name"),

@@ -63,8 +63,11 @@ def read_csv_text(
             F.col("_metadata.file_name").alias("_file_name"),
             F.col("_metadata.file_modification_time").alias("_file_modified"),
         ]
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    if not listed:
+        raise ValueError("read_csv_text needs at least one path")
     parts = []
-    for path in [paths] if isinstance(paths, str) else list(paths):
+    for path in listed:
         part = reader.csv(path)
         parts.append(part.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in part.columns] + meta))
     df = parts[0]
