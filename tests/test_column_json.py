@@ -39,3 +39,10 @@ def test_documents_are_kept_apart(spark):
 def test_malformed_document_gives_no_rows(spark):
     docs = drg_documents(spark, ["{not json"])
     assert column_json_to_rows(docs, DRG_DOCUMENT_COLUMNS).count() == 0
+
+
+def test_documents_without_columns(spark):
+    from wardbook.sources.column_json import column_json_to_rows
+
+    docs = drg_documents(spark, ["{}"])
+    assert column_json_to_rows(docs, None).count() == 0
