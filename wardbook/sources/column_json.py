@@ -60,7 +60,7 @@ def column_json_to_rows(
         columns = {n: snake_case(n) for n in names}
     if not columns:
         # no column to keep: no cells, so no rows
-        return documents.select(F.col(key), F.lit(None).cast("bigint").alias("row_index")).limit(0)
+        return documents.where(F.lit(False)).select(F.col(key), F.lit(None).cast("bigint").alias("row_index"))
     wanted = list(columns)
     cells = cells.where(F.col("column").isin(wanted))
     out = cells.groupBy(key, "row_key").agg(
