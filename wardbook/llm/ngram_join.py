@@ -100,27 +100,45 @@ def _slots(values: np.ndarray, slots: int) -> np.ndarray:
     return (_mixed(values.view(np.uint64)) & np.uint64(slots - 1)).astype(np.int64)
 
 
-def _merged(df: DataFrame, slots: int, values: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """How many of all ``values`` fall into each slot, added up within and then across tasks."""
+def _merged(df: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], merge: np.ufunc) -> np.ndarray | None:
+    """The fixed-size tables that all tasks make of ``df``, merged in steps; None without tasks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.uint32)
+    def one_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([table(batches).tobytes()], pa.binary())], ["table"])
+
+    tables = df.mapInArrow(one_table, "table binary").rdd.map(lambda row: bytes(row[0]))
+    if tables.getNumPartitions() == 0:
+        return None
+    dtype = np.uint8 if merge is np.bitwise_or else np.uint32
+    merged = tables.treeReduce(lambda x, y: merge(np.frombuffer(x, dtype), np.frombuffer(y, dtype)).tobytes(), 3)
+    return np.frombuffer(merged, dtype)
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """For each slot, how many times the texts hold a shingle that falls into it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(COUNT_SLOTS, np.uint32)
         for batch in batches:
-            for found in values(batch):
-                np.add.at(counts, _slots(found, slots), 1)
-        packed = np.minimum(counts, 65_535).astype(np.uint16).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["counts"])
+            for text in batch.column(0):
+                np.add.at(counts, _slots(shingles(text.as_py()), COUNT_SLOTS), 1)
+        return counts
 
-    partial = df.mapInArrow(count, "counts binary").rdd
-    if partial.getNumPartitions() == 0:
-        return np.zeros(slots, np.uint32)
-    return partial.map(lambda row: np.frombuffer(row[0], np.uint16).astype(np.uint32)).treeReduce(np.add, 3)
+    counts = _merged(texts.select("text"), count, np.add)
+    return np.zeros(COUNT_SLOTS, np.uint32) if counts is None else counts
 
 
 def _known(column: str, table: DataFrame) -> np.ndarray:
     """A bit for every slot that a value of ``column`` falls into: a filter that lets all its values pass."""
-    counts = _merged(table.select(column), BIT_SLOTS, lambda batch: [batch.column(0).to_numpy(zero_copy_only=False)])
-    return np.packbits(counts > 0)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        marked = np.zeros(BIT_SLOTS, bool)
+        for batch in batches:
+            marked[_slots(batch.column(0).to_numpy(zero_copy_only=False), BIT_SLOTS)] = True
+        return np.packbits(marked)
+
+    bits = _merged(table.select(column), mark, np.bitwise_or)
+    return np.zeros(BIT_SLOTS // 8, np.uint8) if bits is None else bits
 
 
 def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -136,7 +154,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
     ``tokens`` is the prefix that linked sets must meet in, or the whole of a small set.
     """
     spark = texts.sparkSession
-    counts = _merged(texts.select("text"), COUNT_SLOTS, lambda batch: (shingles(t.as_py()) for t in batch.column(0)))
+    counts = _shingle_counts(texts)
     usual = 2 * counts.mean() + 16
     ranks = spark.sparkContext.broadcast(np.where(counts > usual, np.minimum(counts, 65_535), 0).astype(np.uint16))
 
