@@ -6,7 +6,7 @@ their subsets of the size that a partner must share, so that meeting in a subset
 already a link. Large sets scan inverted lists of their rarest shingles. The sizes of
 the sets decide where small ends.
 
-A list never becomes all pairs of its members. Each member is compared with three
+A list never becomes all pairs of its members. Each member is compared with a few
 pivots of its list, which joins nearly all groups. Only members that are still apart
 are compared with each other, so no link between two groups is missed.
 """
@@ -35,7 +35,8 @@ LIST_ENTRY_COST = 8
 #: Slots of the two fixed-size tables that go to every worker: 4 MB of counts, 2 MB of bits.
 COUNT_SLOTS = 1 << 21
 BIT_SLOTS = 1 << 24
-PIVOTS = 3
+#: Members of a list that all others are compared with: both ends of the class numbers, and others by hash.
+PIVOTS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -273,24 +274,26 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
 
 
 def _pivot_pairs(lists: DataFrame) -> DataFrame:
-    """``a, b``: every member of a list with each of the list's pivots."""
-    pivots = lists.groupBy("token").agg(
-        *[
-            F.min(F.struct(F.xxhash64("class", F.lit(i)).alias("h") if i else F.col("class").alias("h"), "class", "size", "place")).alias(f"p{i}")
-            for i in range(PIVOTS)
-        ]
-    ).select("token", F.explode(F.array(*[F.struct(f"p{i}.class", f"p{i}.size", f"p{i}.place") for i in range(PIVOTS)])).alias("p"))
+    """``a, b``: every member of a list with each of the list's pivots.
+
+    The first and the last class are pivots, so a list of up to three has all its pairs here.
+    """
+    member = F.struct("class", "size", "place")
+    pivots = [F.min(member), F.max(member)]
+    pivots += [F.min_by(member, F.xxhash64("class", F.lit(i))) for i in range(2, PIVOTS)]
+    chosen = lists.groupBy("token").agg(F.array_distinct(F.array(*pivots)).alias("p"))
+    met = lists.join(chosen.select("token", F.explode("p").alias("p")), "token")
     near = _may_link(F.col("size"), F.col("place"), F.col("p.size"), F.col("p.place"))
-    return _pairs(lists.join(pivots, "token").where((F.col("class") != F.col("p.class")) & near), "class", "p.class")
+    return _pairs(met.where((F.col("class") != F.col("p.class")) & near), "class", "p.class")
 
 
 def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
     return df.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
-    """``class, shingles``: the whole sets of the classes in ``lists``."""
-    bits = texts.sparkSession.sparkContext.broadcast(_known("class", lists.select("class").distinct()))
+def _sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, shingles``: the whole sets of at least the given classes."""
+    bits = texts.sparkSession.sparkContext.broadcast(_known("class", classes))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -323,7 +326,7 @@ def components(edges: DataFrame) -> DataFrame:
     Every round ties each node's larger neighbours to its smallest one, then its smaller
     neighbours, until only stars are left. That takes few rounds also for long chains.
     """
-    current, before = edges.where("a != b"), None
+    current, before = cut_lineage(edges.where("a != b")), None
     while True:
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
@@ -350,14 +353,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     profiles = _profiles(texts)
     boundary = _boundary(profiles)
     lists = _lists(profiles, boundary)
-    sets = _sets(texts, lists)
-    links = _linked(_pivot_pairs(lists), sets)
+    compared = cut_lineage(_pivot_pairs(lists))
+    # only members of longer lists may have to meet later
+    longer = cut_lineage(lists.join(lists.groupBy("token").count().where("count > 3").select("token"), "token"))
+    wanted = compared.select("a").union(compared.select("b")).union(longer.select("class")).distinct()
+    sets = _sets(texts, wanted.withColumnRenamed("a", "class"))
+    links = _linked(compared, sets)
     if boundary:
         links = links.union(_small_links(profiles, boundary))
     joined = components(links)
 
     # members of one list that are still in different groups
-    placed = lists.join(joined, F.col("class") == F.col("node"), "left").select(
+    placed = longer.join(joined, F.col("class") == F.col("node"), "left").select(
         "token", "class", "size", "place", F.coalesce("root", "class").alias("root")
     )
     apart = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -365,7 +372,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("class", "size", "place", "root")])
     near = _may_link(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"))
     rest = placed.join(other, "token").where((F.col("root") < F.col("other_root")) & near)
-    late = _linked(_pairs(rest, "class", "other_class"), sets)
+    late = _linked(_pairs(rest, "class", "other_class").join(compared, ["a", "b"], "left_anti"), sets)
     groups = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 
     # the smallest id of every class, then of every group
