@@ -50,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=40)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -121,8 +121,9 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(COUNT_SLOTS, np.uint32)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, _slots(shingles(text.as_py()), COUNT_SLOTS), 1)
+            found = [_slots(shingles(text.as_py()), COUNT_SLOTS) for text in batch.column(0)]
+            if found:
+                counts += np.bincount(np.concatenate(found), minlength=COUNT_SLOTS).astype(np.uint32)
         return counts
 
     counts = _merged(texts.select("text"), count, np.add)
@@ -156,8 +157,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     counts = _shingle_counts(texts)
-    usual = 2 * counts.mean() + 16
-    ranks = spark.sparkContext.broadcast(np.where(counts > usual, np.minimum(counts, 65_535), 0).astype(np.uint16))
+    ranks = spark.sparkContext.broadcast(np.minimum(counts, 65_535).astype(np.uint16))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
