@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,9 +33,11 @@ LEAST_PERCENT = 75
 LARGEST_SMALL = 8
 #: Cost of one inverted-list entry, with the comparisons it causes, in enumerated subsets.
 LIST_ENTRY_COST = 8
-#: Slots of the two fixed-size tables that go to every worker: 4 MB of counts, 2 MB of bits.
-COUNT_SLOTS = 1 << 21
+#: Slots of the two fixed-size tables that go to every worker: 16 MB of counts, 2 MB of bits.
+COUNT_SLOTS = 1 << 23
 BIT_SLOTS = 1 << 24
+#: Parts in which these tables are added up.
+CHUNKS = 64
 #: Members of a list that all others are compared with: both ends of the class numbers, and others by hash.
 PIVOTS = 4
 
@@ -101,46 +104,64 @@ def _slots(values: np.ndarray, slots: int) -> np.ndarray:
     return (_mixed(values.view(np.uint64)) & np.uint64(slots - 1)).astype(np.int64)
 
 
-def _merged(df: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], merge: np.ufunc) -> np.ndarray | None:
-    """The fixed-size tables that all tasks make of ``df``, merged in steps; None without tasks."""
+def _slot_counts(
+    df: DataFrame,
+    slots: int,
+    values: Callable[[pa.RecordBatch], list[np.ndarray]],
+    finish: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """``finish`` of how many ``values`` of ``df`` fall into each slot.
 
-    def one_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([table(batches).tobytes()], pa.binary())], ["table"])
+    Every task sends its own counts, packed and in ``CHUNKS`` parts, and each part is added
+    up in one place. So no task holds more than a table of ``slots``, and the driver
+    receives exactly one.
+    """
+    width = slots // CHUNKS
 
-    tables = df.mapInArrow(one_table, "table binary").rdd.map(lambda row: bytes(row[0]))
-    if tables.getNumPartitions() == 0:
-        return None
-    dtype = np.uint8 if merge is np.bitwise_or else np.uint32
-    merged = tables.treeReduce(lambda x, y: merge(np.frombuffer(x, dtype), np.frombuffer(y, dtype)).tobytes(), 3)
-    return np.frombuffer(merged, dtype)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, np.uint32)
+        for batch in batches:
+            found = values(batch)
+            if found:
+                counts += np.bincount(np.concatenate(found), minlength=slots).astype(np.uint32)
+        parts = np.minimum(counts, 255).astype(np.uint8).reshape(CHUNKS, width)
+        packed = [zlib.compress(part.tobytes(), 1) for part in parts]
+        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
+                sums[part] = sums.get(part, 0) + counts.astype(np.uint32)
+        done = [finish(counts).tobytes() for counts in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(done, pa.binary())], ["part", "counts"])
 
-def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """For each slot, how many times the texts hold a shingle that falls into it."""
+    schema = "part int, counts binary"
+    summed = df.mapInArrow(count, schema).repartition(CHUNKS, "part").mapInArrow(add_up, schema)
+    found = dict(map(tuple, summed.collect()))  # one table of fixed size
+    blank = finish(np.zeros(width, np.uint32))
+    return np.concatenate([np.frombuffer(found.get(part, blank.tobytes()), blank.dtype) for part in range(CHUNKS)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(COUNT_SLOTS, np.uint32)
-        for batch in batches:
-            found = [_slots(shingles(text.as_py()), COUNT_SLOTS) for text in batch.column(0)]
-            if found:
-                counts += np.bincount(np.concatenate(found), minlength=COUNT_SLOTS).astype(np.uint32)
-        return counts
 
-    counts = _merged(texts.select("text"), count, np.add)
-    return np.zeros(COUNT_SLOTS, np.uint32) if counts is None else counts
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """For each slot, about how many shingles of the texts fall into it."""
+    return _slot_counts(
+        texts.select("text"),
+        COUNT_SLOTS,
+        lambda batch: [_slots(shingles(text.as_py()), COUNT_SLOTS) for text in batch.column(0)],
+        lambda counts: np.minimum(counts, 65_535).astype(np.uint16),
+    )
 
 
 def _known(column: str, table: DataFrame) -> np.ndarray:
     """A bit for every slot that a value of ``column`` falls into: a filter that lets all its values pass."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        marked = np.zeros(BIT_SLOTS, bool)
-        for batch in batches:
-            marked[_slots(batch.column(0).to_numpy(zero_copy_only=False), BIT_SLOTS)] = True
-        return np.packbits(marked)
-
-    bits = _merged(table.select(column), mark, np.bitwise_or)
-    return np.zeros(BIT_SLOTS // 8, np.uint8) if bits is None else bits
+    return _slot_counts(
+        table.select(column),
+        BIT_SLOTS,
+        lambda batch: [_slots(batch.column(0).to_numpy(zero_copy_only=False), BIT_SLOTS)],
+        lambda counts: np.packbits(counts > 0),
+    )
 
 
 def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -157,7 +178,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     counts = _shingle_counts(texts)
-    ranks = spark.sparkContext.broadcast(np.minimum(counts, 65_535).astype(np.uint16))
+    ranks = spark.sparkContext.broadcast(counts)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
@@ -291,24 +312,25 @@ def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
     return df.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """``class, shingles``: the whole sets of at least the given classes."""
-    bits = texts.sparkSession.sparkContext.broadcast(_known("class", classes))
+def _sets(texts: DataFrame, classes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``class, shingles``: the whole sets of at least the given classes, each from its first document."""
+    no_id = F.lit(-(1 << 63))
+    first = profiles.join(classes, "class").groupBy("class").agg(F.min(F.coalesce("doc_id", no_id)).alias("first_id"))
+    bits = texts.sparkSession.sparkContext.broadcast(_known("first_id", first))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, sets = [], []
-            for value in batch.column(0):
-                found = shingles(value.as_py())
-                own = _class_of(found) if len(found) else 0
-                if len(found) and _passes(bits.value, np.array([own]))[0]:
-                    classes.append(own)
-                    sets.append(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(classes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"]
-            )
+            chosen = np.flatnonzero(_passes(bits.value, batch.column(0).to_numpy(zero_copy_only=False)))
+            for some in np.array_split(chosen, len(chosen) // 500 + 1):
+                sets = [shingles(batch.column(1)[int(i)].as_py()) for i in some]
+                sets = [s for s in sets if len(s)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(map(_class_of, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                    ["class", "shingles"],
+                )
 
-    return cut_lineage(texts.select("text").mapInArrow(whole, "class long, shingles array<long>").dropDuplicates(["class"]))
+    keyed = texts.select(F.coalesce("doc_id", no_id).alias("doc_id"), "text")
+    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -317,11 +339,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     other = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(one, "a").join(other, "b").where(shared * 100 >= union * LEAST_PERCENT).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(shared * 100 >= union * LEAST_PERCENT).select("a", "b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``edges`` (a, b): the smallest node it is connected with.
+    """``node, root``: the smallest node that each node of ``edges`` (a, b) is connected with, if not itself.
 
     Every round ties each node's larger neighbours to its smallest one, then its smaller
     neighbours, until only stars are left. That takes few rounds also for long chains.
@@ -357,7 +379,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # only members of longer lists may have to meet later
     longer = cut_lineage(lists.join(lists.groupBy("token").count().where("count > 3").select("token"), "token"))
     wanted = compared.select("a").union(compared.select("b")).union(longer.select("class")).distinct()
-    sets = _sets(texts, wanted.withColumnRenamed("a", "class"))
+    sets = _sets(texts, wanted.withColumnRenamed("a", "class"), profiles)
     links = _linked(compared, sets)
     if boundary:
         links = links.union(_small_links(profiles, boundary))
