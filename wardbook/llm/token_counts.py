@@ -51,7 +51,7 @@ def frequent_pre_tokens(texts: DataFrame, text: str) -> list[str]:
         F.explode(F.regexp_extract_all(whole_text(F.col(text)), F.lit(_SKETCHED), F.lit(0))).alias("item"),
     ).where(F.length("item") <= LONGEST_FREQUENT)
     sketches = items.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED})").alias("sketch"))
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    merged = sketches.withColumn("all", F.lit("all")).groupBy("all").agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()
     return [row["item"] for row in found["top"]] if found else []
 
