@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import raw_discharges
+from raw_rows import raw_discharges
 from wardbook.operators import arrivals
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import GOLDEN_DRG_BODY, drg_documents
+from raw_rows import GOLDEN_DRG_BODY, drg_documents
 from wardbook.operators import curate
 from wardbook.schemas import DRG_DOCUMENT_COLUMNS
 from wardbook.sources.column_json import column_json_to_rows, logical_row_counts

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_discharges
+from raw_rows import raw_discharges
 from wardbook.operators import curate, distributions
 
 

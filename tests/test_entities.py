@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from conftest import raw_discharges, raw_facilities
+from raw_rows import raw_discharges, raw_facilities
 from wardbook.operators import entities
 
 

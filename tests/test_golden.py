@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import GOLDEN_DISCHARGES, GOLDEN_DRG_BODY, GOLDEN_FACILITIES, drg_documents, raw_discharges, raw_facilities
+from raw_rows import GOLDEN_DISCHARGES, GOLDEN_DRG_BODY, GOLDEN_FACILITIES, drg_documents, raw_discharges, raw_facilities
 from wardbook.operators import analytics, curate
 
 

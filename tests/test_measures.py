@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import raw_discharges, raw_facilities
+from raw_rows import raw_discharges, raw_facilities
 from wardbook.operators import analytics, curate, measures
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import GOLDEN_DISCHARGES, GOLDEN_DRG_BODY, drg_documents, raw_discharges
+from raw_rows import GOLDEN_DISCHARGES, GOLDEN_DRG_BODY, drg_documents, raw_discharges
 from wardbook.operators import curate, quality
 
 
@@ -76,7 +76,7 @@ def test_quarantine_reasons(spark):
 
 def test_referential_integrity_counts(spark):
     raw = raw_discharges(spark, GOLDEN_DISCHARGES)
-    from conftest import GOLDEN_FACILITIES, raw_facilities
+    from raw_rows import GOLDEN_FACILITIES, raw_facilities
 
     fact = curate.build_discharge(raw)
     fac = curate.build_medical_facility(raw_facilities(spark, GOLDEN_FACILITIES))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import GOLDEN_DISCHARGES, raw_discharges
+from raw_rows import GOLDEN_DISCHARGES, raw_discharges
 from wardbook import schemas
 from wardbook.operators import curate, quality
 from wardbook.plans import warehouse
