@@ -188,7 +188,9 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass the quality rules, columns unchanged."""
     names = {c: f"c{i}" for i, c in enumerate(documents.columns)}  # input columns may be called like the measures
     plain = documents.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
-    kept = judged(plain, names["text"], names["lang"]).where("quality.kept")
+    # a filter on the verdict alone would be pushed down, and the measures computed once for each use in it
+    rated = judged(plain, names["text"], names["lang"]).withColumn("row", F.monotonically_increasing_id())
+    kept = rated.where("quality.kept and row >= 0")
     return kept.select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
