@@ -109,3 +109,8 @@ def test_results_do_not_depend_on_partitioning(spark, golden):
         for r in analytics.facility_drg_counts(golden["discharge"].coalesce(1), golden["drg"], golden["mdc"], golden["facility"]).collect()
     )
     assert a == b
+
+
+def test_catalog_ignores_rows_of_other_columns(spark):
+    body = '{"DRG":{"0":7},"Long Description":{"0":"Graft"},"MDC":{"0":1},"Type":{"0":"P"},"Short Description":{"0":"G","9":"X"}}'
+    assert curate.build_drg_code(drg_documents(spark, [body])).count() == 1

@@ -84,9 +84,11 @@ def build_drg_code(documents: DataFrame) -> DataFrame:
     """Diagnosis-group catalog: one row per row index of each document.
 
     Codes are reduced to integers (38, 38.0 and '038' give 38) and padded to
-    widths 3 and 2; a zero category becomes '00'.
+    widths 3 and 2; a zero category becomes '00'. Other columns of the document,
+    and row indexes that only they have, are ignored.
     """
-    rows = drg_document_rows(documents)
+    read = {name: column for name, column in DRG_DOCUMENT_COLUMNS.items() if column != "short_description"}
+    rows = column_json_to_rows(documents, read)
     return rows.select(
         padded_integer("drg", DRG_CODE_WIDTH).alias("code"),
         F.col("long_description").alias("description"),
