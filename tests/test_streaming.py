@@ -48,17 +48,23 @@ def test_checks_keep_running_observations_across_restarts(spark, scratch):
     assert not report["total_charges_range"].passed and alerts
 
 
-def test_intake_windows_count_rows_and_files(spark, scratch):
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    _land(spark, landing, 3, range(2, 6), copies=2)
-    streams.intake_windows(streams.read_landing(spark, landing), out, ckpt, lateness="0 seconds").awaitTermination()
-    _land(spark, landing, 4, range(2, 4))
-    streams.intake_windows(streams.read_landing(spark, landing), out, ckpt, lateness="0 seconds").awaitTermination()
-    got = {(r.window_start.day, r.facility_id): (r.rows, r.files) for r in streams.read_intake_windows(spark, out, ckpt).collect()}
-    assert got == {(3, "0"): (4, 1), (3, "1"): (4, 1), (4, "0"): (1, 1), (4, "1"): (1, 1)}
-    # the first day's windows were written once, as soon as the second day landed
-    closed = {r.window.start.day for r in spark.read.parquet(out).collect()}
-    assert closed == {3}
+def test_late_landings_count_in_their_own_windows(spark, scratch):
+    landing, out, log = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/log"
+    for day in (10, 20, 3):
+        _land(spark, landing, day, range(2, 6), copies=2)
+        streams.intake_windows(streams.read_landing(spark, landing), out, f"{scratch}/a").awaitTermination()
+        streams.file_quality(streams.read_landing(spark, landing), log, f"{scratch}/b").awaitTermination()
+    got = {(r.window_start.day, r.facility_id): (r.rows, r.files, r.closed) for r in streams.read_intake_windows(spark, out).collect()}
+    assert got == {(day, facility): (4, 1, day < 20) for day in (3, 10, 20) for facility in "01"}
+    assert sorted(r.rows for r in streams.read_file_quality(spark, log).collect()) == [8, 8, 8]
+
+
+def test_two_streams_load_one_table(spark, scratch):
+    for n, day in enumerate((3, 4)):
+        _land(spark, f"{scratch}/landing{n}", day, range(2, 8))
+        stream = streams.read_landing(spark, f"{scratch}/landing{n}")
+        streams.ingest(stream, f"{scratch}/table", f"{scratch}/ckpt{n}").awaitTermination()
+    assert read_incremental_table(spark, f"{scratch}/table").count() == 12
 
 
 def test_file_quality_adds_up_redeliveries(spark, scratch):

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions import money
 from wardbook.functions.parse import nominal_file_date, utc_date, zero_pad
 
 
@@ -19,8 +20,8 @@ def charges_by_severity_and_mdc(discharge: DataFrame) -> DataFrame:
     """Discharges, charges and costs per (category code, severity)."""
     return discharge.groupBy("apr_mdc_code", "apr_severity_of_illness_code").agg(
         F.count(F.lit(1)).alias("discharge_count"),
-        F.sum("total_charges").alias("total_charges"),
-        F.sum("total_costs").alias("total_costs"),
+        money.total("total_charges").alias("total_charges"),
+        money.total("total_costs").alias("total_costs"),
     )
 
 
@@ -38,8 +39,8 @@ def cost_to_charge_ratio_by_facility(discharge: DataFrame) -> DataFrame:
     used = discharge.where(F.col("total_charges").isNotNull() & F.col("total_costs").isNotNull())
     per = used.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("rows_used"),
-        F.sum("total_charges").alias("total_charges"),
-        F.sum("total_costs").alias("total_costs"),
+        money.total("total_charges").alias("total_charges"),
+        money.total("total_costs").alias("total_costs"),
     )
     return per.withColumn(
         "cost_to_charge_ratio",
@@ -78,7 +79,7 @@ def demographic_charge_summary(discharge: DataFrame) -> DataFrame:
     out = discharge.rollup("age_group", "gender").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("discharge_count"),
-        F.sum("total_charges").alias("total_charges"),
+        money.total("total_charges").alias("total_charges"),
     )
     level = F.when(F.col("gid") == 0, "age_gender").when(F.col("gid") == 1, "age").otherwise("all")
     return out.select(level.alias("level"), "age_group", "gender", "discharge_count", "total_charges")
@@ -125,7 +126,7 @@ def charge_per_day_by_drg(discharge: DataFrame) -> DataFrame:
         used.groupBy("apr_drg_code")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum("total_charges").alias("total_charges"),
+            money.total("total_charges").alias("total_charges"),
             F.sum(F.col("days_of_stay").cast("bigint")).alias("total_days"),
         )
         .withColumn("charge_per_day", F.col("total_charges") / F.col("total_days"))
@@ -140,10 +141,10 @@ def cumulative_charges_by_received_day(landed: DataFrame) -> DataFrame:
     """
     per_day = landed.groupBy(utc_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("day_rows"),
-        F.coalesce(F.sum("total_charges"), F.lit(0.0)).alias("day_charges"),
+        F.coalesce(money.total("total_charges"), F.lit(0.0)).alias("day_charges"),
     )
     running = Window.orderBy("received_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.withColumn("cumulative_charges", F.sum("day_charges").over(running))
+    return per_day.withColumn("cumulative_charges", F.sum(F.col("day_charges").try_cast(money.EXACT)).over(running).cast("double"))
 
 
 def _mdc_code(raw: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def monthly_facility_volume(landed: DataFrame) -> DataFrame:
     lines = landed.dropDuplicates(["source_file", "line_number"])
     month = F.trunc(nominal_file_date("source_file"), "month")
     per = lines.groupBy("facility_id", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("discharges"), F.sum("total_charges").alias("total_charges")
+        F.count(F.lit(1)).alias("discharges"), money.total("total_charges").alias("total_charges")
     )
     prev = per.select(
         F.col("facility_id").alias("prev_facility_id"),

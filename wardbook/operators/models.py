@@ -12,23 +12,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.parse import lenient_int, zero_pad
+from wardbook.functions.parse import lenient_int
 from wardbook.operators import curate
 from wardbook.operators.distributions import bernoulli_key
 
 CHARGE_CATEGORIES = ["apr_drg_code", "severity", "age_group", "type_of_admission"]
 STAY_CATEGORIES = [
-    "apr_severity_of_illness_code",
-    "apr_risk_of_mortality",
-    "apr_mdc_code",
+    "facility_id",
     "age_group",
     "gender",
     "race",
@@ -41,9 +38,14 @@ STAY_CATEGORIES = [
 LONG_STAY_DAYS = 14
 
 
-def _split(df: DataFrame, holdout: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    u = bernoulli_key(seed, "source_file", "line_number")
-    return df.where(u >= holdout), df.where(u < holdout)
+def _held_out(df: DataFrame, holdout: float, seed: int) -> DataFrame:
+    return df.withColumn("held_out", bernoulli_key(seed, "source_file", "line_number") < holdout)
+
+
+def _days_of_stay() -> Column:
+    """The length of stay in days; '120 +' counts as 120."""
+    longest = F.regexp_extract("length_of_stay", r"^\s*(\d+)\s*\+\s*$", 1).try_cast("int")
+    return F.coalesce(lenient_int("length_of_stay"), longest)
 
 
 def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
@@ -56,94 +58,83 @@ def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
     return stages, vec
 
 
-def charge_training_rows(raw: DataFrame) -> DataFrame:
-    """One row per landed line with the charge model's inputs and label."""
-    lines = raw.dropDuplicates(["source_file", "line_number"])
-    cur = lines.select(
-        "source_file", "line_number", "type_of_admission", *curate.discharge_columns()
-    )
-    return cur.where(F.col("total_charges").isNotNull() & (F.col("total_charges") >= 0) & F.col("days_of_stay").isNotNull()).select(
+def charge_rows(raw: DataFrame) -> DataFrame:
+    """One row per landed line with the charge model's inputs; ``label`` is NULL without a valid charge."""
+    lines = raw.dropDuplicates(["source_file", "line_number"]).withColumn("stay", _days_of_stay())
+    cur = lines.select("source_file", "line_number", "type_of_admission", "stay", *curate.discharge_columns())
+    return cur.select(
         "source_file",
         "line_number",
         *[F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c) for c in ["apr_drg_code", "age_group", "type_of_admission"]],
         F.coalesce(F.col("apr_severity_of_illness_code").cast("string"), F.lit("unknown")).alias("severity"),
-        F.log1p(F.greatest(F.col("days_of_stay"), F.lit(0)).cast("double")).alias("log_days"),
+        F.log1p(F.greatest(F.coalesce("stay", F.lit(0)), F.lit(0)).cast("double")).alias("log_days"),
+        F.col("stay").isNull().cast("double").alias("no_days"),
         "total_charges",
-        F.log1p("total_charges").alias("label"),
+        F.when(F.col("total_charges") >= 0, F.log1p("total_charges")).alias("label"),
     )
 
 
 def fit_expected_charge_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Linear model of log charges on group, severity, stay length, age and admission type."""
     stages, vec = _categorical_stages(CHARGE_CATEGORIES)
-    assemble = VectorAssembler(inputCols=vec + ["log_days"], outputCol="features")
+    assemble = VectorAssembler(inputCols=vec + ["log_days", "no_days"], outputCol="features")
     reg = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0)
     return Pipeline(stages=stages + [assemble, reg]).fit(train)
 
 
-def score_charges(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Expected charges and the ratio of actual to expected for each line."""
-    scored = model.transform(rows)
-    return scored.select(
+def expected_charge_model(raw: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFrame:
+    """Expected charges of every landed line, and the ratio of actual to expected.
+
+    The model learns from the lines that are not ``held_out``. It predicts
+    logarithms, whose plain inverse is too low on average, so expected charges
+    are scaled to the actual total of the training lines.
+    """
+    rows = _held_out(charge_rows(raw), holdout, seed)
+    train = rows.where(~F.col("held_out") & F.col("label").isNotNull())
+    model = fit_expected_charge_model(train)
+    fitted = model.transform(train).agg(F.try_divide(F.sum("total_charges"), F.sum(F.expm1("prediction"))))
+    expected = F.expm1("prediction") * F.lit(fitted.first()[0])
+    return model.transform(rows).select(
         "source_file",
         "line_number",
         "apr_drg_code",
         "severity",
         "total_charges",
-        F.expm1("prediction").alias("expected_charges"),
-        F.try_divide(F.col("total_charges"), F.expm1("prediction")).alias("charge_ratio"),
+        expected.alias("expected_charges"),
+        F.try_divide(F.col("total_charges"), expected).alias("charge_ratio"),
+        "held_out",
     )
 
 
-def expected_charge_model(raw: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[PipelineModel, DataFrame, float]:
-    """Fit on the training lines; return the model, scored held-out lines and their R^2 (log scale)."""
-    rows = charge_training_rows(raw)
-    train, test = _split(rows, holdout, seed)
-    model = fit_expected_charge_model(train)
-    r2 = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2").evaluate(model.transform(test))
-    return model, score_charges(model, test), r2
-
-
-def stay_training_rows(raw: DataFrame) -> DataFrame:
-    """One row per landed line with admission-time attributes and the long-stay label.
-
-    Severity and mortality risk are the clinical assessments of the
-    admission; codes are compared in their padded, trimmed form.
-    """
+def stay_rows(raw: DataFrame) -> DataFrame:
+    """One row per landed line with what is known at admission; ``label`` is NULL without a stay."""
     lines = raw.dropDuplicates(["source_file", "line_number"])
-    days = curate.discharge_columns()[4]
-    coded = {
-        "apr_severity_of_illness_code": lenient_int("apr_severity_of_illness_code").cast("string"),
-        "apr_mdc_code": zero_pad("apr_mdc_code", 2),
-    }
     return lines.select(
         "source_file",
         "line_number",
-        *[F.coalesce(coded.get(c, F.col(c)), F.lit("unknown")).alias(c) for c in STAY_CATEGORIES],
-        days,
-    ).where(F.col("days_of_stay").isNotNull()).withColumn(
-        "label", (F.col("days_of_stay") > LONG_STAY_DAYS).cast("double")
-    )
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in STAY_CATEGORIES],
+        _days_of_stay().alias("days_of_stay"),
+    ).withColumn("label", (F.col("days_of_stay") > LONG_STAY_DAYS).cast("double"))
+
 
+def long_stay_risk_model(raw: DataFrame, holdout: float = 0.2, seed: int = 11) -> DataFrame:
+    """The probability of a stay over fourteen days for every landed line.
 
-def long_stay_risk_model(raw: DataFrame, holdout: float = 0.2, seed: int = 11) -> tuple[PipelineModel, DataFrame, float]:
-    """Logistic model of a stay over fourteen days; returns model, held-out scores and AUC."""
-    rows = stay_training_rows(raw)
-    train, test = _split(rows, holdout, seed)
+    A logistic model that learns from the lines that are not ``held_out``.
+    """
+    rows = _held_out(stay_rows(raw), holdout, seed)
     stages, vec = _categorical_stages(STAY_CATEGORIES)
     assemble = VectorAssembler(inputCols=vec, outputCol="features")
     clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
-    model = Pipeline(stages=stages + [assemble, clf]).fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    out = scored.select(
+    model = Pipeline(stages=stages + [assemble, clf]).fit(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
+    return model.transform(rows).select(
         "source_file",
         "line_number",
         "days_of_stay",
         F.col("label").cast("boolean").alias("long_stay"),
         vector_to_array("probability")[1].alias("long_stay_probability"),
+        "held_out",
     )
-    return model, out, auc
 
 
 def facility_location_clusters(facility: DataFrame, k: int = 8, seed: int = 3, max_iter: int = 50) -> DataFrame:

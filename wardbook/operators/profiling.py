@@ -51,9 +51,12 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     """
     cols = raw.columns
     text = {f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)}
+    # the local text of a timestamp repeats when clocks are set back
+    times = {f.name for f in raw.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    value = {c: (F.unix_micros(c) if c in times else F.col(c)).cast("string") for c in cols}
     cells = raw.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), value[c].alias("value")) for c in cols])
         ).alias("cell")
     ).select("cell.*")
     distinct_cells = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -230,17 +230,6 @@ def facility_id_duplicates(raw_facility: DataFrame) -> DataFrame:
 
 # --- quarantine -----------------------------------------------------------
 
-REASONS = (
-    "bad_length_of_stay",
-    "bad_severity",
-    "bad_total_charges",
-    "bad_total_costs",
-    "charges_out_of_range",
-    "costs_out_of_range",
-    "bad_drg_code",
-    "bad_mdc_code",
-)
-
 
 def parsed_values(raw: DataFrame) -> DataFrame:
     """Raw lines with the parsed values the quarantine rules look at (``_p_*`` columns)."""
@@ -285,38 +274,6 @@ def reasons_from_parsed(max_amount: float = MAX_AMOUNT) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
 
 
-def quarantine_reasons(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> Column:
-    """Sorted distinct reasons why a raw discharge line fails parsing or the checks.
-
-    A single expression over raw columns, for use inside streaming
-    aggregations; batch jobs use :func:`with_reasons`, which parses once.
-    """
-    days = lenient_int("length_of_stay")
-    severity = lenient_int("apr_severity_of_illness_code")
-    charges = lenient_double("total_charges")
-    costs = lenient_double("total_costs")
-    drg = zero_pad("apr_drg_code", 3)
-    mdc = zero_pad("apr_mdc_code", 2)
-
-    def unparsed(raw_col: str, parsed: Column) -> Column:
-        return F.col(raw_col).isNotNull() & parsed.isNull()
-
-    def outside(v: Column) -> Column:
-        return (v < 0) | (v > max_amount)
-
-    flags = [
-        F.when(drg.isNotNull() & (F.length(drg) != 3), F.lit("bad_drg_code")),
-        F.when(unparsed("length_of_stay", days), F.lit("bad_length_of_stay")),
-        F.when(mdc.isNotNull() & (F.length(mdc) != 2), F.lit("bad_mdc_code")),
-        F.when(unparsed("apr_severity_of_illness_code", severity), F.lit("bad_severity")),
-        F.when(unparsed("total_charges", charges), F.lit("bad_total_charges")),
-        F.when(unparsed("total_costs", costs), F.lit("bad_total_costs")),
-        F.when(outside(charges), F.lit("charges_out_of_range")),
-        F.when(outside(costs), F.lit("costs_out_of_range")),
-    ]
-    return F.array_compact(F.array(*flags))
-
-
 def with_reasons(raw: DataFrame, max_amount: float = MAX_AMOUNT) -> DataFrame:
     """Raw lines plus their ``reasons``, each value parsed once."""
     parsed = parsed_values(raw)

@@ -40,7 +40,6 @@ def _padded_integer(x: str, width: int) -> str:
     return f"(CASE WHEN {n} IS NULL THEN NULL ELSE lpad({n}, CAST(greatest(length({n}), {width}) AS INTEGER), '0') END)"
 
 
-LENIENT_DAYS_SQL = _lenient_int("length_of_stay")
 LENIENT_YEAR_SQL = _lenient_int("discharge_year")
 
 CURATED_DISCHARGE_COLUMNS_SQL = f"""

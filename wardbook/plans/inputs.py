@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,24 +24,6 @@ DRG_DOCUMENTS = "drg_documents"
 INFECTIONS = "infection_reports"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A landed extract written as one large row group is read by one task, so
-    every parse and partial aggregate before the first shuffle would run on a
-    single core. When the scan has fewer partitions than the default
-    parallelism, a round-robin repartition spreads its rows. It carries only
-    the columns the job reads, so column pruning still reaches the scan. A
-    scan of many files already has enough partitions and is left alone.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext cannot tell; leave the scan as it is
-        return df
-    return df.repartition(target) if scan_tasks < target else df
-
-
 class _Curated:
     """Curated tables derived lazily from the raw inputs of a subclass."""
 
@@ -82,13 +64,9 @@ class Inputs(_Curated):
 
     spark: SparkSession
     source_dir: str
-    # row-level jobs (wide joins, writes of every line) ask for spread scans;
-    # aggregations reduce a single scan task quickly enough on their own
-    spread: bool = False
 
     def raw_discharges(self) -> DataFrame:
-        raw = read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
-        return spread_small_input(raw) if self.spread else raw
+        return read_landed(self.spark, self.source_dir, DISCHARGES, schemas.RAW_DISCHARGE)
 
     def raw_facilities(self) -> DataFrame:
         return read_landed(self.spark, self.source_dir, FACILITIES, schemas.RAW_FACILITY)
@@ -100,14 +78,29 @@ class Inputs(_Curated):
         return read_landed(self.spark, self.source_dir, INFECTIONS, schemas.RAW_INFECTION)
 
 
+def _number_rows(df: DataFrame) -> DataFrame:
+    """Number each file's rows from 2 as ``_row``.
+
+    Rows are numbered within the blocks in which Spark reads a file, and each
+    block starts after the rows of the ones before it, so no task holds a
+    whole file.
+    """
+    block = ["_file_path", "_block_start"]
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("_read_order"))
+    before = Window.partitionBy("_file_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*block).count()
+    starts = sizes.select(*block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return df.withColumn("_in_block", within).join(starts, block).withColumn("_row", F.col("_before") + F.col("_in_block") + 1)
+
+
 @dataclass(frozen=True)
 class LandedFiles(_Curated):
     """Landed files as delivered: header CSV extracts and column-oriented JSON catalogs.
 
     CSV headers map to raw column names ('APR DRG Code' becomes
     'apr_drg_code'); absent columns are NULL. ``source_file`` and
-    ``received_at`` come from each file's name and modification time; CSV
-    gives no line numbers, so ``line_number`` is NULL.
+    ``received_at`` come from each file's name and modification time, and
+    ``line_number`` counts the file's rows from 2, after the header.
     """
 
     spark: SparkSession
@@ -124,6 +117,8 @@ class LandedFiles(_Curated):
             return self.spark.createDataFrame([], schema)
         text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
         df = read_csv_text(self.spark, list(paths), sep=self.sep, multi_line=self.multi_line, with_file=True)
+        if "line_number" in schema.fieldNames():
+            df = _number_rows(df)
         present = set(df.columns)
         cols = []
         for f in schema.fields:
@@ -131,6 +126,8 @@ class LandedFiles(_Curated):
                 cols.append(F.col("_file_name").alias("source_file"))
             elif f.name == "received_at":
                 cols.append(F.col("_file_modified").alias("received_at"))
+            elif f.name == "line_number":
+                cols.append(F.col("_row").cast(f.dataType).alias("line_number"))
             elif f.name in text and f.name in present:
                 cols.append(F.col(f.name))
             else:
@@ -148,7 +145,7 @@ class LandedFiles(_Curated):
             return self.spark.createDataFrame([], schemas.RAW_DRG_DOCUMENT)
         docs = self.spark.read.text(list(self.drg_paths), wholetext=True)
         return docs.select(
-            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("body"),
         )

@@ -267,10 +267,6 @@ FACILITY_ID_DUPLICATES_SQL = """WITH w AS (SELECT *, count(*) AS n FROM facility
 SELECT facility_id, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows FROM w GROUP BY facility_id HAVING sum(n) >= 2"""
 
 
-def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantined_lines(Inputs(spark, source_dir).raw_discharges())
-
-
 # --- profiling ------------------------------------------------------------
 
 

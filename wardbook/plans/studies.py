@@ -93,15 +93,13 @@ def facility_entity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expected_charge_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out lines scored by the expected-charge model."""
-    _, scored, _ = models.expected_charge_model(Inputs(spark, source_dir).raw_discharges())
-    return scored
+    """Every line scored by the expected-charge model."""
+    return models.expected_charge_model(Inputs(spark, source_dir).raw_discharges())
 
 
 def long_stay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out lines scored by the long-stay risk model."""
-    _, scored, _ = models.long_stay_risk_model(Inputs(spark, source_dir).raw_discharges())
-    return scored
+    """Every line scored by the long-stay risk model."""
+    return models.long_stay_risk_model(Inputs(spark, source_dir).raw_discharges())
 
 
 def facility_location_clusters(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:

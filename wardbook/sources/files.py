@@ -41,12 +41,13 @@ def read_csv_text(
     Headers are mapped to snake case ('APR DRG Code' becomes 'apr_drg_code').
     Spark takes one header per read and maps the other files' cells by
     position, so each path is read on its own and the parts are combined by
-    column name: files under one path share a layout, different paths may
-    order their columns differently or carry extra ones (missing columns are
-    NULL). Doubled quotes inside quoted cells are read as one quote, and
+    column name: different paths may order their columns differently or carry
+    extra ones (missing columns are NULL). Files under one path must share a
+    header; the read fails when one differs, instead of swapping its values. Doubled quotes inside quoted cells are read as one quote, and
     ``multi_line`` allows line breaks inside quoted cells. With ``with_file``
-    each row also carries its file's name (``_file_name``) and modification
-    time (``_file_modified``).
+    each row also carries its file's name (``_file_name``), modification time
+    (``_file_modified``) and path (``_file_path``), and its place in the read:
+    the start of its block (``_block_start``) and a rising number (``_read_order``).
     """
     reader = (
         spark.read.option("header", True)
@@ -56,12 +57,16 @@ def read_csv_text(
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
     )
     meta = []
     if with_file:
         meta = [
             F.col("_metadata.file_name").alias("_file_name"),
             F.col("_metadata.file_modification_time").alias("_file_modified"),
+            F.col("_metadata.file_path").alias("_file_path"),
+            F.col("_metadata.file_block_start").alias("_block_start"),
+            F.monotonically_increasing_id().alias("_read_order"),
         ]
     listed = [paths] if isinstance(paths, str) else list(paths)
     if not listed:
@@ -115,14 +120,6 @@ def write_table(
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def read_by_extension(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """Open a landed file by its extension, for exploration.
 
@@ -143,7 +140,7 @@ def read_by_extension(spark: SparkSession, path: str, infer_types: bool = True)
         from wardbook.sources.column_json import column_json_to_rows, infer_cell_types
 
         docs = spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")
+            F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
         )
         rows = column_json_to_rows(docs, columns=None)
         return infer_cell_types(rows) if infer_types else rows

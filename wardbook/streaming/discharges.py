@@ -11,13 +11,9 @@ its first attempt wrote.
 * Aggregations whose state is bounded by a key domain (facilities, codes,
   check observations, nominal dates) keep their state in the checkpoint and
   write the complete, current result after every batch.
-* Daily intake windows run in append mode with a watermark: each window is
-  written once, when it can no longer change, and still-open windows are read
-  from the checkpointed state.
-* Per-file quality runs in update mode with a watermark: each batch logs the
-  rows it changed under its batch id, the state of past landing days is
-  dropped, and the current answer sums the latest logged row of each landing
-  per file.
+* Daily intake windows and per-file quality keep no state: each batch logs its
+  own counts under its batch id, and reading adds them up. Nothing is too late
+  to be counted.
 """
 
 from __future__ import annotations
@@ -30,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook import schemas
+from wardbook.functions.money import partial_total, total
 from wardbook.operators import analytics, arrivals, curate, quality
 from wardbook.plans.increments import load_increment
 from wardbook.session import cut_lineage
-from wardbook.sources.bounds import fits_broadcast
 from wardbook.sources.files import write_table
 
 log = logging.getLogger(__name__)
@@ -57,16 +53,6 @@ def _start(stream: DataFrame, mode: str, checkpoint: str, sink: Callable[[DataFr
     return writer.start()
 
 
-def static_dimension(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Materialise a static dimension once for every micro-batch to reuse.
-
-    It is checkpointed in the shared folder, so batches do not recompute it,
-    and marked for broadcast when it is shown to hold at most ``max_rows``.
-    """
-    fixed = cut_lineage(df)
-    return F.broadcast(fixed) if fits_broadcast(fixed, max_rows) else fixed
-
-
 def _log_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     """Write the rows a batch changed under its batch id, replacing a replayed batch."""
     (
@@ -78,20 +64,20 @@ def _log_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     )
 
 
-def latest_per_key(log_df: DataFrame, keys: list[str]) -> DataFrame:
-    """The last logged row of every key (update-mode rows carry the full aggregate)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log_df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick", BATCH)
-
-
 # --- exactly-once ingestion -----------------------------------------------
 
 
 def ingest(stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append curated lines to the severity-partitioned fact, once per landed line."""
+    """Append curated lines to the severity-partitioned fact, once per landed line.
+
+    Batches are named after the stream's own id, which its checkpoint keeps, so
+    several streams can load one table.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        load_increment(batch, table_dir, f"stream-{batch_id:09d}")
+        kept = batch.sparkSession.read.text(f"{checkpoint}/metadata")
+        stream_id = kept.select(F.get_json_object("value", "$.id")).first()[0]
+        load_increment(batch, table_dir, f"stream-{stream_id}-{batch_id:09d}")
 
     return _start(stream, "append", checkpoint, sink, "discharge_ingest", available_now)
 
@@ -112,12 +98,12 @@ def zip_costs(
     facilities), and each batch joins that small complete state to the static
     facility table and rolls it up to ZIP codes.
     """
-    facility = static_dimension(facility)
+    facility = cut_lineage(facility)
     per_facility = (
         curate.build_discharge(stream)
         .where(F.col("facility_id").isNotNull())
         .groupBy("facility_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_costs").alias("costs"), F.sum("total_charges").alias("charges"))
+        .agg(F.count(F.lit(1)).alias("n"), partial_total("total_costs").alias("costs"))
     )
 
     def sink(state: DataFrame, batch_id: int) -> None:
@@ -125,7 +111,7 @@ def zip_costs(
         out = state.join(dim, "facility_id").groupBy("zip_code").agg(
             F.count_distinct("facility_id").alias("number_of_facilities"),
             F.sum("n").alias("discharge_count"),
-            F.sum("costs").alias("zip_code_total_costs"),
+            total("costs").alias("zip_code_total_costs"),
         )
         write_table(out, out_dir)
 
@@ -149,13 +135,13 @@ def facility_drg_counts(
     State is one row per (facility, group, category) key; each batch joins the
     complete state to the static dimensions and marks the top group.
     """
-    drg, mdc, facility = (static_dimension(d) for d in (drg, mdc, facility))
+    drg, mdc, facility = (cut_lineage(d) for d in (drg, mdc, facility))
     keys = ["facility_id", "apr_drg_code", "apr_mdc_code"]
     state = (
         curate.build_discharge(stream)
         .where(F.col("facility_id").isNotNull() & F.col("apr_drg_code").isNotNull() & F.col("apr_mdc_code").isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_charges").alias("charges"))
+        .agg(F.count(F.lit(1)).alias("n"), partial_total("total_charges").alias("charges"))
     )
 
     def sink(counts: DataFrame, batch_id: int) -> None:
@@ -213,55 +199,38 @@ def nominal_date_counts(
     return _start(counts, "complete", checkpoint, sink, "nominal_date_counts", available_now)
 
 
-# --- time and file keyed aggregations, update logs ------------------------
+# --- time and file keyed counts, logged per batch --------------------------
 
 
-def intake_windows(
-    stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
-) -> StreamingQuery:
+def intake_windows(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Landed rows per facility and file in daily windows of landing time.
 
-    Append mode with a watermark: a window is written once, when the newest
-    landing seen is ``lateness`` past its end, and its state is then dropped.
-    The Parquet file sink records each batch in its own log, so a replayed
-    batch is not written twice. Rows are kept per (window, facility, file) so
-    that the distinct file count is exact; :func:`read_intake_windows` rolls
-    them up.
+    Each batch logs its own counts, so a row that lands late changes its
+    window's figures. :func:`read_intake_windows` adds the batches up.
     """
-    per = (
-        stream.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", "1 day").alias("window"), "facility_id", "source_file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    writer = (
-        per.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .queryName("intake_windows")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("received_at", "1 day").alias("window"), "facility_id", "source_file").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("newest")
+        )
+        _log_batch(counts, out_dir, batch_id)
+
+    return _start(stream, "append", checkpoint, sink, "intake_windows", available_now)
 
-def read_intake_windows(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
-    """Every (window, facility): the closed windows written so far plus the open ones.
 
-    Open windows are read from the query's state in the checkpoint (Spark's
-    state data source), so the answer covers every landed row even before its
-    window closes.
+def read_intake_windows(spark: SparkSession, out_dir: str, lateness_days: int = 1) -> DataFrame:
+    """Every (window, facility) with its rows and files so far.
+
+    ``closed`` marks the windows that ended ``lateness_days`` or more before
+    the newest landing. A file that lands even later is still counted.
     """
-    closed = spark.read.parquet(out_dir).select("window", "facility_id", "source_file", "rows")
-    open_ = spark.read.format("statestore").load(checkpoint).select(
-        F.col("key.window").alias("window"),
-        F.col("key.facility_id").alias("facility_id"),
-        F.col("key.source_file").alias("source_file"),
-        F.col("value.count").alias("rows"),
-    )
+    logged = spark.read.parquet(out_dir)
+    newest = logged.agg(F.max(F.unix_micros("newest"))).first()[0] or 0
+    closes = F.unix_micros("window_end") + lateness_days * 86_400_000_000
     return (
-        closed.unionByName(open_)
-        .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "facility_id")
-        .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
+        logged.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "facility_id")
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("source_file").alias("files"))
+        .withColumn("closed", closes <= newest)
     )
 
 
@@ -270,47 +239,34 @@ def file_quality(
     log_dir: str,
     checkpoint: str,
     max_amount: float = quality.MAX_AMOUNT,
-    lateness: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per landed file and landing day: rows, first landing and lines that would be quarantined.
+    """Per landed file: rows, first landing and lines that would be quarantined.
 
-    The state is keyed by file and landing day and dropped once the watermark
-    passes the day, so it stays bounded however many files land over the
-    years; a file delivered again on a later day gets a new key.
+    Each batch logs its own counts, so no state is kept and a file may be
+    delivered again at any time. :func:`read_file_quality` adds them up.
     """
-    reasons = quality.quarantine_reasons(stream, max_amount)
-    flagged = stream.select("source_file", "received_at", reasons.alias("reasons"))
 
     def has(*names: str):
         return F.exists("reasons", lambda r: r.isin(list(names)))
 
-    per = (
-        flagged.withWatermark("received_at", lateness)
-        .groupBy("source_file", F.window("received_at", "1 day").alias("landing_day"))
-        .agg(
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        flagged = quality.with_reasons(batch, max_amount)
+        counts = flagged.groupBy("source_file").agg(
             F.min("received_at").alias("first_received_at"),
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.size("reasons") > 0).alias("bad_rows"),
             F.count_if(has("bad_total_charges", "charges_out_of_range")).alias("bad_charges"),
             F.count_if(has("bad_drg_code", "bad_mdc_code")).alias("bad_codes"),
         )
-        .withColumn("landing_day", F.col("landing_day.start"))
-    )
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        _log_batch(changed, log_dir, batch_id)
+        _log_batch(counts, log_dir, batch_id)
 
-    return _start(per, "update", checkpoint, sink, "file_quality", available_now)
+    return _start(stream, "append", checkpoint, sink, "file_quality", available_now)
 
 
 def read_file_quality(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Current per-file quality counts: the latest logged row per landing, summed per file."""
-    latest = latest_per_key(spark.read.parquet(log_dir), ["source_file", "landing_day"])
-    return latest.groupBy("source_file").agg(
+    """Current quality counts per file, over all batches."""
+    return spark.read.parquet(log_dir).groupBy("source_file").agg(
         F.min("first_received_at").alias("first_received_at"),
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
-        F.sum("bad_charges").cast("bigint").alias("bad_charges"),
-        F.sum("bad_codes").cast("bigint").alias("bad_codes"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "bad_rows", "bad_charges", "bad_codes")],
     )
