@@ -142,10 +142,11 @@ def edit_study(documents: DataFrame) -> DataFrame:
     the receiving text, moves once more. Rows that repeat an id share one next document,
     whose smallest text counts if it is repeated itself; rows without an id get no piece.
     """
-    texts = fingerprinted(
-        documents.select("doc_id", whole_text(F.col("text")).alias("text")), "text", "fingerprint"
-    ).repartition("doc_id")
     third = F.floor(F.length("text") / 3).cast("int")
+    whole = documents.select("doc_id", whole_text(F.col("text")).alias("text"))
+    # Both joins below read the same rows, so the texts are fingerprinted and moved once.
+    texts = fingerprinted(whole.where("doc_id is not null"), "text", "fingerprint").repartition("doc_id")
+    alone = fingerprinted(whole.where("doc_id is null"), "text", "fingerprint")
     order = successors(documents)
     asked = (
         documents.groupBy("doc_id")
@@ -164,7 +165,8 @@ def edit_study(documents: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("next").alias("next"))
     )
-    edited = texts.join(pieces, "doc_id", "left").withColumn(
+    followed = texts.join(pieces, "doc_id", "left").unionByName(alone, allowMissingColumns=True)
+    edited = followed.withColumn(
         "edited",
         F.concat(
             F.substring("text", F.lit(1), F.length("text") - third),
