@@ -38,6 +38,8 @@ COUNT_SLOTS = 1 << 23
 BIT_SLOTS = 1 << 24
 #: Parts in which these tables are added up.
 CHUNKS = 64
+#: A task that fills less than one in so many slots sends only those.
+SPARSE = 16
 #: Members of a list that all others are compared with: both ends of the class numbers, and others by hash.
 PIVOTS = 4
 
@@ -114,31 +116,43 @@ def _slot_counts(
 
     Every task sends its own counts, packed and in ``CHUNKS`` parts, and each part is added
     up in one place. So no task holds more than a table of ``slots``, and the driver
-    receives exactly one.
+    receives exactly one. A task with few values sends only the slots it filled, as steps
+    from each to the next, so that its cost follows its rows.
     """
     width = slots // CHUNKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, np.uint32)
         for batch in batches:
-            found = values(batch)
-            if found:
-                counts += np.bincount(np.concatenate(found), minlength=slots).astype(np.uint32)
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(CHUNKS, width)
-        packed = [zlib.compress(part.tobytes(), 1) for part in parts]
-        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
+            for found in values(batch):
+                np.add.at(counts, found, 1)
+        filled = np.flatnonzero(counts)
+        if len(filled) < slots // SPARSE:
+            ends = np.searchsorted(filled, np.arange(CHUNKS + 1) * width)
+            places = [filled[a:b] - part * width for part, (a, b) in enumerate(itertools.pairwise(ends))]
+            steps = [zlib.compress(np.diff(p, prepend=0).astype(np.uint32).tobytes(), 1) for p in places]
+            counted = [counts[p + part * width] for part, p in enumerate(places)]
+        else:
+            steps, counted = [None] * CHUNKS, counts.reshape(CHUNKS, width)
+        packed = [zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1) for part in counted]
+        columns = [pa.array(range(CHUNKS), pa.int32()), pa.array(steps, pa.binary()), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "steps", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
-                sums[part] = sums.get(part, 0) + counts.astype(np.uint32)
+            for part, steps, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                total = sums.setdefault(part, np.zeros(width, np.uint32))
+                counts = np.frombuffer(zlib.decompress(packed), np.uint8)
+                if steps is None:
+                    total += counts
+                else:
+                    total[np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint32))] += counts
         done = [finish(counts).tobytes() for counts in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(done, pa.binary())], ["part", "counts"])
 
-    schema = "part int, counts binary"
-    summed = df.mapInArrow(count, schema).repartition(CHUNKS, "part").mapInArrow(add_up, schema)
+    counted = df.mapInArrow(count, "part int, steps binary, counts binary")
+    summed = counted.repartition(CHUNKS, "part").mapInArrow(add_up, "part int, counts binary")
     found = dict(map(tuple, summed.collect()))  # one table of fixed size
     blank = finish(np.zeros(width, np.uint32))
     return np.concatenate([np.frombuffer(found.get(part, blank.tobytes()), blank.dtype) for part in range(CHUNKS)])
