@@ -63,6 +63,30 @@ def test_near_duplicates_equal_brute_force(documents, texts, empty):
     assert kept == {i for i, g in group.items() if i == g} | {None}
 
 
+def test_sketches_never_rule_out_a_link():
+    words = prose(8, 600).split()
+    for changed in range(0, 600, 40):
+        one, other = (ngram_join.shingles(" ".join(w)) for w in (words, [f"x{i}" for i in range(changed)] + words[changed:]))
+        bits = sum(int(a ^ b).bit_count() for a, b in zip(ngram_join._sketch(one).view("u8"), ngram_join._sketch(other).view("u8")))
+        assert bits <= len(set(one) ^ set(other))
+
+
+def test_groups_whose_members_are_mostly_apart(spark):
+    # made up for the tests: versions of one text, each with its own words changed
+    base, deal = prose(9, 120).split(), random.Random(9)
+    rows = [(i, " ".join(f"v{i}" if deal.random() < 0.03 else w for w in base)) for i in range(60)]
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(116)} for i, t in rows}
+    group = {i: i for i in sets}
+    for _ in range(10):
+        for a, x in sets.items():
+            for b, y in sets.items():
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+    assert 1 < len(set(group.values())) < 60
+
+
 def test_chains_end_at_their_smallest_node(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in ngram_join.components(chain).collect()}

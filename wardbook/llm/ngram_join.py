@@ -40,6 +40,8 @@ BIT_SLOTS = 1 << 24
 CHUNKS = 64
 #: A task that fills less than one in so many slots sends only those.
 SPARSE = 16
+#: 64-bit numbers in a sketch of a set.
+SKETCH_SIZE = 16
 #: Members of a list that all others are compared with: both ends of the class numbers, and others by hash.
 PIVOTS = 4
 
@@ -91,6 +93,12 @@ def _class_of(tokens: np.ndarray) -> int:
     return int(_mixed(np.add.reduce(_mixed(tokens.view(np.uint64)), keepdims=True)).view(np.int64)[0])
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of shingles falls on it."""
+    odd = np.bincount(_slots(tokens, 64 * SKETCH_SIZE), minlength=64 * SKETCH_SIZE) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _prefix(size: int) -> int:
     """How many of a set's first shingles must include one that any linked set has among its own first."""
     return size - -(-LEAST_PERCENT * size // 100) + 1
@@ -308,6 +316,15 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return overlap >= _least_overlap(size_a, size_b)
 
 
+def _sketches_allow(size_a: Column, sketch_a: Column, size_b: Column, sketch_b: Column) -> Column:
+    """Whether two sets can be similar enough by their sketches.
+
+    Each bit that differs stands for at least one shingle that only one of the sets has.
+    """
+    differing = [F.bit_count(F.get(sketch_a, F.lit(i)).bitwiseXOR(F.get(sketch_b, F.lit(i)))) for i in range(SKETCH_SIZE)]
+    return functools.reduce(Column.__add__, differing) <= size_a + size_b - 2 * _least_overlap(size_a, size_b)
+
+
 def _pivot_pairs(lists: DataFrame) -> DataFrame:
     """``a, b``: every member of a list with each of the list's pivots.
 
@@ -327,7 +344,7 @@ def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _sets(texts: DataFrame, classes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``class, shingles``: the whole sets of at least the given classes, each from its first document."""
+    """``class, shingles, sketch``: the whole sets of at least the given classes, each from its first document."""
     no_id = F.lit(-(1 << 63))
     first = profiles.join(classes, "class").groupBy("class").agg(F.min(F.coalesce("doc_id", no_id)).alias("first_id"))
     bits = texts.sparkSession.sparkContext.broadcast(_known("first_id", first))
@@ -339,12 +356,16 @@ def _sets(texts: DataFrame, classes: DataFrame, profiles: DataFrame) -> DataFram
                 sets = [shingles(batch.column(1)[int(i)].as_py()) for i in some]
                 sets = [s for s in sets if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(_class_of, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                    ["class", "shingles"],
+                    [
+                        pa.array(map(_class_of, sets), pa.int64()),
+                        pa.array(sets, pa.list_(pa.int64())),
+                        pa.array(map(_sketch, sets), pa.list_(pa.int64())),
+                    ],
+                    ["class", "shingles", "sketch"],
                 )
 
     keyed = texts.select(F.coalesce("doc_id", no_id).alias("doc_id"), "text")
-    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>"))
+    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>, sketch array<long>"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -404,10 +425,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "token", "class", "size", "place", F.coalesce("root", "class").alias("root")
     )
     apart = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = cut_lineage(placed.join(apart.select("token"), "token"))
-    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("class", "size", "place", "root")])
+    sketches = sets.select("class", "sketch").dropDuplicates(["class"])
+    placed = cut_lineage(placed.join(apart.select("token"), "token").join(sketches, "class"))
+    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
     near = _may_link(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"))
-    rest = placed.join(other, "token").where((F.col("root") < F.col("other_root")) & near)
+    alike = _sketches_allow(F.col("size"), F.col("sketch"), F.col("other_size"), F.col("other_sketch"))
+    rest = placed.join(other, "token").where((F.col("root") < F.col("other_root")) & near & alike)
     late = _linked(_pairs(rest, "class", "other_class").join(compared, ["a", "b"], "left_anti"), sets)
     groups = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 
