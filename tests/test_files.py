@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from wardbook.operators import analytics
+import pytest
+
+from wardbook.operators import analytics, quality
 from wardbook.plans import warehouse
 from wardbook.plans.inputs import LandedFiles
 from wardbook.sources.files import read_by_extension, read_csv_text
@@ -62,7 +64,7 @@ def test_files_to_answers_twice(spark, tmp_path, scratch):
     inputs = LandedFiles(spark, (paths["discharges.csv"],), (paths["facilities.csv"],), (paths["drg_codes.json"],))
     expect = warehouse.Expectations(drg_rows=3, mdc_rows=4)
     for _ in range(2):
-        report = warehouse.load_warehouse(inputs, scratch, expect, strict=True)
+        report = warehouse.load_warehouse(inputs, scratch, expect)
         assert len(report) == 9 if isinstance(report, list) else report.count() == 9
         tables = warehouse.stored_tables(spark, scratch)
         assert tables["discharge"].count() == 9
@@ -71,6 +73,15 @@ def test_files_to_answers_twice(spark, tmp_path, scratch):
         assert {r.source_file for r in inputs.raw_discharges().collect()} == {os.path.basename(paths["discharges.csv"])}
 
 
+def test_a_failed_check_fails_the_load_unless_only_reported(spark, tmp_path, scratch):
+    paths = _files(tmp_path)
+    inputs = LandedFiles(spark, (paths["discharges.csv"],), (paths["facilities.csv"],), (paths["drg_codes.json"],))
+    expect = warehouse.Expectations(drg_rows=4, mdc_rows=4)
+    with pytest.raises(quality.ChecksFailed):
+        warehouse.load_warehouse(inputs, scratch, expect)
+    assert warehouse.load_warehouse(inputs, scratch, expect, strict=False).count() == 9
+
+
 def test_read_by_extension(spark, tmp_path):
     paths = _files(tmp_path)
     csv = read_by_extension(spark, paths["discharges.csv"])

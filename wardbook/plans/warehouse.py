@@ -205,9 +205,12 @@ def daily_warehouse_load(
 
 
 def load_warehouse(
-    inputs, out_dir: str, expectations: Expectations = Expectations(), strict: bool = False
+    inputs, out_dir: str, expectations: Expectations = Expectations(), strict: bool = True
 ) -> DataFrame:
-    """The reload over any inputs (landed tables or delivered CSV and JSON files)."""
+    """The reload over any inputs (landed tables or delivered CSV and JSON files).
+
+    A failed check ends it in ``ChecksFailed``, unless ``strict`` is off.
+    """
     write_discharge(inputs.raw_discharges(), out_dir)
     write_medical_facility(inputs.raw_facilities(), out_dir)
     write_drg_code(inputs.drg_documents(), out_dir)
