@@ -192,6 +192,16 @@ def test_pages_lose_template_and_furniture(spark, empty):
     assert found == {**{i: f"Story {i} & more x\nLast {i}" for i in range(12)}, 20: "", 21: "T\nOne"}
 
 
+def test_repeated_pages_keep_their_text(spark):
+    # made-up pages: one with an article and one without, each under twelve addresses of its host
+    article = "<html><body><div><article><p>Story</p></article></div><p>Printed {}</p></body></html>"
+    rows = [(i, f"http://a.example/?q={i}", article.format(i)) for i in range(12)]
+    rows += [(i, f"http://b.example/?q={i}", "<html><body><div><p>Plain story</p></div></body></html>") for i in range(12, 24)]
+    found = {r["page_id"]: r["text"] for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("Story" in found[i].split("\n") for i in range(12))
+    assert all(found[i] == "Plain story" for i in range(12, 24))
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     # made up for the test: one harmless word stands for insults
     rows = [(i, prose(i, 80) + (" zorkish" + "abc"[i % 3]) * (2 if i % 4 == 0 else 0)) for i in range(400)]

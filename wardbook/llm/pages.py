@@ -1,8 +1,8 @@
 """Main text of web pages, after removing what a site's pages have in common.
 
 Pages are parsed twice. The first pass hashes every element subtree, and Spark
-counts on how many pages of its host each one stands. Subtrees on many pages are
-the site's template. The second pass deletes them, together with elements whose
+counts on how many different pages of its host each one stands. Subtrees on many
+pages are the site's template. The second pass deletes them, together with elements whose
 tag or class says that they are no content, and joins the remaining blocks.
 """
 
@@ -110,34 +110,47 @@ def parse(source: str) -> Element:
     return root
 
 
-def _walk(root: Element) -> list[tuple[Element, bool]]:
-    """All elements, parents first, and whether each lies in an article; no recursion, as pages nest deeply."""
-    found, waiting = [], [(root, False)]
+def _is_article(element: Element) -> bool:
+    return element.tag in _CONTENT and not element.furniture
+
+
+def _walk(root: Element) -> list[tuple[Element, Element | None]]:
+    """All elements, parents first, each with its nearest article; no recursion, as pages nest deeply."""
+    found, waiting = [], [(root, None)]
     while waiting:
-        element, inside = waiting.pop()
-        inside = inside or element.tag in _CONTENT
-        found.append((element, inside))
-        waiting.extend((part, inside) for part in reversed(element.parts) if isinstance(part, Element))
+        element, article = waiting.pop()
+        if _is_article(element):
+            article = element
+        found.append((element, article))
+        waiting.extend((part, article) for part in reversed(element.parts) if isinstance(part, Element))
     return found
 
 
-def subtree_hashes(root: Element, host: str) -> dict[int, int]:
-    """The 64-bit hash of every subtree that may be template, by the element's ``id()``.
+def subtree_hashes(root: Element, host: str) -> tuple[int, dict[int, int]]:
+    """A 64-bit hash of the page, and one of every subtree that may be template, by the element's ``id()``.
 
-    Left out are the article and the running text in it: many pages may quote the same
-    passage, or be copies of one another, and that does not make it template.
+    Left out are articles, the text in them, and every element around one: many pages may
+    be copies of one another, and that does not make their article template.
     """
     digests: dict[int, bytes] = {}
     hashes: dict[int, int] = {}
-    for element, inside in reversed(_walk(root)):
+    around: set[int] = set()  # articles and the elements that hold one
+    for element, article in reversed(_walk(root)):
         digest = hashlib.blake2b(f"{element.tag}\n".encode(), digest_size=8)
+        holds = element is article
         for part in element.parts:
-            digest.update(digests[id(part)] if isinstance(part, Element) else b"\0" + part.strip().encode(errors="replace"))
+            if isinstance(part, Element):
+                digest.update(digests[id(part)])
+                holds = holds or id(part) in around
+            else:
+                digest.update(b"\0" + part.strip().encode(errors="replace"))
         digests[id(element)] = digest.digest()
-        if not inside and element.parts and element is not root:
+        if holds:
+            around.add(id(element))
+        elif article is None and element.parts and element is not root:
             keyed = hashlib.blake2b(digest.digest(), digest_size=8, key=host.encode(errors="replace")[:64])
             hashes[id(element)] = int.from_bytes(keyed.digest(), "little", signed=True) & ~_TURNS | turn_of(host)
-    return hashes
+    return int.from_bytes(digests[id(root)], "little", signed=True), hashes
 
 
 def main_text(root: Element, template: set[int]) -> str:
@@ -180,22 +193,23 @@ def host_of(url: str | None) -> str:
 
 
 def template_hashes(pages: DataFrame) -> DataFrame:
-    """``hash``: subtrees that stand on at least ``TEMPLATE_PAGES`` pages of one host.
+    """``hash``: subtrees that stand on at least ``TEMPLATE_PAGES`` different pages of one host.
 
-    ``pages`` has ``url`` and ``html``. Each page counts a subtree once. Tasks add up
-    their own pages first, so a subtree on every page of a huge host costs one row per task.
+    ``pages`` has ``url`` and ``html``. Copies of a page count once, so a page that is
+    repeated often does not become template itself.
     """
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [
-                np.unique(np.fromiter(subtree_hashes(parse(source or ""), host_of(url)).values(), np.int64))
-                for url, source in zip(frame["url"], frame["html"])
-            ]
-            yield pd.DataFrame({"hash": np.concatenate(found) if found else np.empty(0, np.int64)})
+            found, copies = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for url, source in zip(frame["url"], frame["html"]):
+                page, hashes = subtree_hashes(parse(source or ""), host_of(url))
+                found.append(np.unique(np.fromiter(hashes.values(), np.int64, len(hashes))))
+                copies.append(np.full(len(found[-1]), page, np.int64))
+            yield pd.DataFrame({"hash": np.concatenate(found), "page": np.concatenate(copies)})
 
-    counted = pages.select("url", "html").mapInPandas(hashed, "hash long").groupBy("hash").count()
-    return counted.where(F.col("count") >= TEMPLATE_PAGES).select("hash")
+    different = pages.select("url", "html").mapInPandas(hashed, "hash long, page long").distinct()
+    return different.groupBy("hash").count().where(F.col("count") >= TEMPLATE_PAGES).select("hash")
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -228,7 +242,7 @@ def _one_turn(pages: DataFrame, known: DataFrame, turn: int, turns: int) -> Data
 
 def _text(source: str, host: str, template: np.ndarray) -> str:
     root = parse(source)
-    hashes = subtree_hashes(root, host)
+    _, hashes = subtree_hashes(root, host)
     wanted = np.fromiter(hashes.values(), np.int64, len(hashes))
     places = np.searchsorted(template, wanted)
     found = np.take(template, places, mode="clip") == wanted if len(template) else np.zeros(len(wanted), bool)
