@@ -213,3 +213,14 @@ def test_toxicity_on_unseen_texts(spark, empty):
     assert toxicity.drop_toxic(documents, labels).columns == ["doc_id", "text"]
     nothing = toxicity.learn(empty, labels)
     assert toxicity.scored(documents.limit(1), "text", nothing).first()["score"] == 0.5
+
+
+def test_clean_texts_stay_with_few_or_no_toxic_labels(spark):
+    # made up for the test: one harmless word stands for insults
+    rows = [(i, prose(i, 80) + " zorkish" * (3 if i < 2 else 0)) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for toxic in (set(), {0}, {1}, {0, 1}):
+        labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(60)], "doc_id long, toxic int")
+        kept = {r["doc_id"] for r in toxicity.drop_toxic(documents, labels).collect()}
+        assert kept >= set(range(2, 60))
+    assert toxicity.drop_toxic(documents, labels.limit(0)).count() == 60

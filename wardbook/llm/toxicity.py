@@ -95,10 +95,15 @@ def fit(counts: pd.DataFrame) -> Model:
 
 
 def calibrated(model: Model, means: pd.DataFrame) -> Model:
-    """``model`` with a logistic curve through ``mean, toxic, n`` of texts it has not seen."""
+    """``model`` with a logistic curve through ``mean, toxic`` of labelled texts.
+
+    Texts of one class show no threshold. The score of a text without evidence is then the
+    share of toxic texts, but at most a half, as nothing speaks against such a text.
+    """
     x, y = means["mean"].to_numpy(float), means["toxic"].to_numpy(float)
     if len(np.unique(y)) < 2:
-        return Model(model.fragments, 1.0, 0.0)
+        share = min(0.5, (y.sum() + 1) / (len(y) + 2))
+        return Model(model.fragments, 1.0, float(np.log((1 - share) / share)))
     centre, spread = x.mean(), x.std() or 1.0
     features = np.column_stack([np.ones_like(x), (x - centre) / spread])
     weights = np.zeros(2)
@@ -146,8 +151,10 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model:
         .limit(MOST_FRAGMENTS)
     )
     model = fit(counts.toPandas())
-    means = with_means(labelled.where(held).select("text", "toxic"), "text", model, "mean")
-    return calibrated(model, means.toPandas())
+    means = with_means(labelled.where(held).select("text", "toxic"), "text", model, "mean").toPandas()
+    if means["toxic"].nunique() < 2:  # too few labels of one kind to hold some back
+        means = with_means(labelled.select("text", "toxic"), "text", model, "mean").toPandas()
+    return calibrated(model, means)
 
 
 def with_means(df: DataFrame, text: str, model: Model, name: str, keep_text: bool = False) -> DataFrame:
@@ -175,14 +182,14 @@ def scored(documents: DataFrame, text: str, model: Model, name: str = "score") -
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that score below ``limit``, columns unchanged."""
+    """The rows of ``documents`` that do not score above ``limit``, columns unchanged."""
     model = learn(documents, labels)
     mean = free_name(documents, "mean_ratio")
     names = documents.columns
     rated = documents.select("*", F.col("text").alias(free_name(documents, "rated_text")))
     rated = with_means(rated, free_name(documents, "rated_text"), model, mean)
     score = 1 / (1 + F.exp(F.lit(model.slope) * (F.lit(model.middle) - F.col(mean))))
-    return rated.where(score < limit).select(*[F.col(f"`{c}`") for c in names])
+    return rated.where(score <= limit).select(*[F.col(f"`{c}`") for c in names])
 
 
 def in_held_out_fold(doc_id: str = "doc_id"):
@@ -196,5 +203,5 @@ def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = learn(documents, labels.where(~in_held_out_fold()))
     return scored(documents, "text", model).select(
-        "doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted")
     )
