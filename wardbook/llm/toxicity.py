@@ -10,16 +10,18 @@ labelled texts that the models have not seen. That gives the score.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from wardbook.llm.text import WORD, free_name, read_documents, whole_text, words
+from wardbook.llm.text import free_name, read_documents, whole_text, words
+from wardbook.session import cut_lineage
 
 #: Letters of a fragment: the last one is predicted from those before it.
 ORDER = 6
@@ -27,149 +29,177 @@ ORDER = 6
 DISCOUNT = 2.0
 #: Words whose log-likelihood ratio is lower are taken as ordinary use and add nothing.
 LEAST_EVIDENCE = 2.0
-#: At most this many labelled rows are learnt from, those with the smallest hashes of their id.
-MOST_LABELLED = 1_000_000
-#: The models keep this many of the most frequent fragments.
-MOST_FRAGMENTS = 1_000_000
-#: Words whose score a worker remembers.
-CACHED_WORDS = 300_000
+#: Tables with at most this many rows are sent to every executor; larger ones are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
+#: Words with evidence that a worker holds at once, 16 bytes each. With more, the texts are read in turns.
+BROADCAST_WORDS = 8_000_000
 #: Every fifth labelled row only sets the threshold and slope of the score.
 _CALIBRATION_FOLDS = 5
 
-_WORD = re.compile(WORD)
-
 
 @dataclass(frozen=True)
 class Model:
-    """Log-likelihood ratios (toxic over ordinary) of fragments; unseen ones have none.
+    """Log-likelihood ratios (toxic over ordinary) of all fragments that were seen.
 
-    ``slope`` and ``middle`` turn a text's mean ratio into a score from 0 to 1.
+    ``fragments`` has ``fragment`` (a hash) and ``ratio``; it is None if there was nothing
+    to compare. ``slope`` and ``middle`` turn a text's mean ratio into a score from 0 to 1.
     """
 
-    fragments: dict[str, float]
+    fragments: DataFrame | None = None
     slope: float = 1.0
     middle: float = 0.0
 
-    def word(self, word: str) -> float:
-        """Summed ratio of a word's letters and its end, 0 if it tells little."""
-        spelled = "^" * (ORDER - 1) + word + "$"
-        total = sum(self.fragments.get(spelled[i : i + ORDER], 0.0) for i in range(len(word) + 1))
-        return total if total >= LEAST_EVIDENCE else 0.0
-
-    def text(self, text: str, cache: dict[str, float]) -> float:
-        """Mean ratio per word of a whole text, 0 without words."""
-        total, n_words = 0.0, 0
-        for match in _WORD.finditer(text.lower()):
-            word = match[0]
-            ratio = cache.get(word)
-            if ratio is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                ratio = self.word(word)
-                if len(word) <= 64:
-                    cache[word] = ratio
-            total += ratio
-            n_words += 1
-        return total / n_words if n_words else 0.0
-
-
-def fit(counts: pd.DataFrame) -> Model:
-    """The models from ``fragment, toxic, ordinary``: how often each fragment stands in either class."""
-    if counts.empty or not counts["toxic"].sum() or not counts["ordinary"].sum():
-        return Model({})
-    fragment = counts["fragment"].str
-    context, ending, short = fragment[:-1], fragment[1:], fragment[1:-1]
+    def score(self, mean: Column) -> Column:
+        return 1 / (1 + F.exp(F.lit(self.slope) * (F.lit(self.middle) - mean)))
+
+
+def _fragments(word: str) -> Column:
+    """The fragments that predict each letter of a word and its end."""
+    spelled = F.concat(F.lit("^" * (ORDER - 1)), F.col(word), F.lit("$"))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(spelled, i, F.lit(ORDER)))
+
+
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def fit(counts: DataFrame) -> DataFrame:
+    """``fragment, ratio`` from ``fragment, toxic, ordinary``: how often each fragment stands in either class.
+
+    A context, or an ending, has at most one fragment per letter of the alphabet, so no key is large.
+    """
+    counts = counts.select(
+        "*",
+        (F.col("toxic") + F.col("ordinary")).alias("both"),
+        F.substring("fragment", 1, ORDER - 1).alias("context"),
+        F.substring("fragment", 2, ORDER - 1).alias("ending"),
+    )
+    kinds = ("toxic", "ordinary", "both")
+    contexts = counts.groupBy("context").agg(
+        *[F.sum(k).alias(f"{k}_total") for k in kinds],
+        *[F.sum(F.least(F.col(k).cast("double"), F.lit(DISCOUNT))).alias(f"{k}_freed") for k in kinds],
+    )
     # lowest level: in how many contexts a letter follows the shorter context
-    continued = (ending.map(ending.value_counts()) / short.map(short.value_counts())).to_numpy()
+    endings = counts.groupBy("ending").agg(F.count("*").alias("n")).withColumn("short", F.substring("ending", 1, ORDER - 2))
+    shorts = endings.groupBy("short").agg(F.sum("n").alias("of"))
+    continued = endings.join(shorts, "short").select("ending", (F.col("n") / F.col("of")).alias("continued"))
 
-    def smoothed(count: pd.Series, backoff: np.ndarray) -> np.ndarray:
+    def smoothed(kind: str, backoff: str) -> Column:
         """Discounted share of each count in its context, the rest dealt out by ``backoff``."""
-        total = count.groupby(context).transform("sum").to_numpy(float)
-        freed = count.clip(upper=DISCOUNT).groupby(context).transform("sum").to_numpy(float)
-        own = (count - DISCOUNT).clip(lower=0).to_numpy(float)
-        return np.where(total > 0, (own + freed * backoff) / np.maximum(total, 1), backoff)
+        own = F.greatest(F.col(kind) - F.lit(DISCOUNT), F.lit(0.0))
+        share = (own + F.col(f"{kind}_freed") * F.col(backoff)) / F.greatest(F.col(f"{kind}_total"), F.lit(1))
+        return F.when(F.col(f"{kind}_total") > 0, share).otherwise(F.col(backoff))
 
-    shared = smoothed(counts["toxic"] + counts["ordinary"], continued)
-    ratio = np.log(smoothed(counts["toxic"], shared)) - np.log(smoothed(counts["ordinary"], shared))
-    return Model(dict(zip(counts["fragment"], ratio.tolist())))
+    placed = counts.join(contexts, "context").join(continued, "ending").withColumn("shared", smoothed("both", "continued"))
+    ratio = F.log(smoothed("toxic", "shared")) - F.log(smoothed("ordinary", "shared"))
+    return placed.select(F.xxhash64("fragment").alias("fragment"), ratio.alias("ratio"))
 
 
 def calibrated(model: Model, means: pd.DataFrame) -> Model:
-    """``model`` with a logistic curve through ``mean, toxic`` of labelled texts.
+    """``model`` with a logistic curve through ``mean, toxic, n``: how many texts have each mean ratio.
 
     Texts of one class show no threshold. The score of a text without evidence is then the
     share of toxic texts, but at most a half, as nothing speaks against such a text.
     """
-    x, y = means["mean"].to_numpy(float), means["toxic"].to_numpy(float)
+    x, y, n = (means[c].to_numpy(float) for c in ("mean", "toxic", "n"))
     if len(np.unique(y)) < 2:
-        share = min(0.5, (y.sum() + 1) / (len(y) + 2))
-        return Model(model.fragments, 1.0, float(np.log((1 - share) / share)))
-    centre, spread = x.mean(), x.std() or 1.0
+        share = min(0.5, (n @ y + 1) / (n.sum() + 2))
+        return replace(model, slope=1.0, middle=float(np.log((1 - share) / share)))
+    centre = np.average(x, weights=n)
+    spread = np.sqrt(np.average((x - centre) ** 2, weights=n)) or 1.0
     features = np.column_stack([np.ones_like(x), (x - centre) / spread])
     weights = np.zeros(2)
     for _ in range(50):  # Newton steps of a lightly penalised logistic regression
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (y - p) - 1e-2 * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
+        slope = features.T @ (n * (y - p)) - 1e-2 * weights
+        curve = (features * (n * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -2, 2)
     steep = weights[1] / spread
-    return Model(model.fragments, float(steep), float(centre - weights[0] / (steep or 1.0)))
+    return replace(model, slope=float(steep), middle=float(centre - weights[0] / (steep or 1.0)))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> Model:
     """Both models, learnt from the texts of ``documents`` that ``labels`` (doc_id, toxic) covers.
 
-    Labels are few next to documents and bounded by ``MOST_LABELLED``, so they go to the
-    texts. Spark counts words, then fragments over the distinct words. Rows with a NULL id
-    or label are ignored; without labels of both kinds every text gets the same score.
+    Spark counts words, then fragments over the distinct words. Rows with a NULL id or label
+    are ignored; without labels of both kinds every text gets the same score.
     """
-    chosen = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MOST_LABELLED)
-    )
-    labelled = documents.select("doc_id", whole_text(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = documents.select("doc_id", whole_text(F.col("text")).alias("text")).join(_sent_if_small(chosen), "doc_id")
     held = F.pmod(F.xxhash64(F.lit("calibration"), F.col("doc_id")), F.lit(_CALIBRATION_FOLDS)) == 0
-    spelled = F.concat(F.lit("^" * (ORDER - 1)), F.col("word"), F.lit("$"))
-    counts = (
+    counts = cut_lineage(
         labelled.where(~held)
         .select("toxic", F.explode(words(F.lower("text"))).alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-        .select(
-            F.explode(
-                F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(spelled, i, F.lit(ORDER)))
-            ).alias("fragment"),
-            "toxic",
-            (F.col("all") - F.col("toxic")).alias("ordinary"),
-        )
+        .select(F.explode(_fragments("word")).alias("fragment"), "toxic", (F.col("all") - F.col("toxic")).alias("ordinary"))
         .groupBy("fragment")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "fragment")
-        .limit(MOST_FRAGMENTS)
     )
-    model = fit(counts.toPandas())
-    means = with_means(labelled.where(held).select("text", "toxic"), "text", model, "mean").toPandas()
+    seen = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    model = Model(cut_lineage(fit(counts)) if all(seen) else None)
+    means = _mean_counts(labelled.where(held), model)
     if means["toxic"].nunique() < 2:  # too few labels of one kind to hold some back
-        means = with_means(labelled.select("text", "toxic"), "text", model, "mean").toPandas()
+        means = _mean_counts(labelled, model)
     return calibrated(model, means)
 
 
-def with_means(df: DataFrame, text: str, model: Model, name: str, keep_text: bool = False) -> DataFrame:
-    """``df`` with the mean ratio of each whole text as ``name``; the text itself only on request."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    fields = [f for f in df.schema if keep_text or f.name != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), f"`{name}` double"])
+def _mean_counts(labelled: DataFrame, model: Model) -> pd.DataFrame:
+    """``mean, toxic, n``: the number of labelled texts by mean ratio, to four decimals."""
+    means = with_means(labelled.select("text", "toxic"), "text", model, "mean")
+    return means.groupBy(F.round("mean", 4).alias("mean"), "toxic").agg(F.count("*").alias("n")).toPandas()
 
-    def rate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, cache = shared.value, {}
-        for frame in frames:
-            means = [model.text(t or "", cache) for t in frame[text]]
-            yield frame[[f.name for f in fields]].assign(**{name: np.array(means, float)})
 
-    return df.mapInPandas(rate, schema)
+def word_ratios(texts: DataFrame, text: str, model: Model) -> DataFrame:
+    """``word`` (a hash) and ``ratio``: the words of ``texts`` that speak for toxicity, with their summed ratio."""
+    distinct = texts.select(F.explode(words(F.lower(F.col(f"`{text}`")))).alias("word")).distinct()
+    spelled = distinct.select("word", F.explode(_fragments("word")).alias("fragment"))
+    summed = (
+        spelled.select("word", F.xxhash64("fragment").alias("fragment"))
+        .join(_sent_if_small(model.fragments), "fragment")
+        .groupBy("word")
+        .agg(F.sum("ratio").alias("ratio"))
+    )
+    return summed.where(F.col("ratio") >= LEAST_EVIDENCE).select(F.xxhash64("word").alias("word"), "ratio")
+
+
+def with_means(df: DataFrame, text: str, model: Model, name: str) -> DataFrame:
+    """``df`` without the text, but with the mean ratio per word of each whole text as ``name``, 0 without words."""
+    if model.fragments is None:
+        return df.drop(text).withColumn(name, F.lit(0.0))
+    known = cut_lineage(word_ratios(df, text, model))
+    turns = max(1, -(-known.count() // BROADCAST_WORDS))
+    hashes = free_name(df, "word_hashes")
+    rated = df.withColumn(hashes, F.transform(words(F.lower(F.col(f"`{text}`"))), lambda w: F.xxhash64(w))).drop(text)
+    rated = rated.withColumn(name, F.lit(0.0))
+    for turn in range(turns):
+        if turn:
+            rated = cut_lineage(rated)
+        rated = _with_evidence(rated, hashes, name, known.where(F.pmod("word", F.lit(turns)) == turn).toPandas())
+    return rated.drop(hashes)
+
+
+def _with_evidence(df: DataFrame, hashes: str, name: str, known: pd.DataFrame) -> DataFrame:
+    """``df`` with the ratios of the ``known`` words of each text, divided by its length, added to ``name``."""
+    known = known.sort_values("word")
+    shared = df.sparkSession.sparkContext.broadcast((known["word"].to_numpy(np.int64), known["ratio"].to_numpy(float)))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, ratios = shared.value
+        for batch in batches:
+            column = batch.column(hashes)
+            lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+            found = column.flatten().to_numpy(zero_copy_only=False)
+            total = np.zeros(len(lengths))
+            if len(listed) and len(found):
+                places = np.minimum(np.searchsorted(listed, found), len(listed) - 1)
+                evidence = np.where(listed[places] == found, ratios[places], 0.0)
+                total = np.bincount(np.repeat(np.arange(len(lengths)), lengths), evidence, len(lengths))
+            mean = batch.column(name).to_numpy(zero_copy_only=False) + total / np.maximum(lengths, 1)
+            columns = [pa.array(mean) if c == name else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    return df.mapInArrow(rate, StructType(df.schema.fields[:-1]).add(name, DoubleType()))
 
 
 def scored(documents: DataFrame, text: str, model: Model, name: str = "score") -> DataFrame:
@@ -177,19 +207,16 @@ def scored(documents: DataFrame, text: str, model: Model, name: str = "score") -
 
     NULL, empty and blank texts have a mean ratio of 0 and the score that goes with it.
     """
-    rated = with_means(documents.drop(name), text, model, name)
-    return rated.withColumn(name, 1 / (1 + F.exp(F.lit(model.slope) * (F.lit(model.middle) - F.col(name)))))
+    return with_means(documents.drop(name), text, model, name).withColumn(name, model.score(F.col(name)))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """The rows of ``documents`` that do not score above ``limit``, columns unchanged."""
     model = learn(documents, labels)
     mean = free_name(documents, "mean_ratio")
-    names = documents.columns
-    rated = documents.select("*", F.col("text").alias(free_name(documents, "rated_text")))
-    rated = with_means(rated, free_name(documents, "rated_text"), model, mean)
-    score = 1 / (1 + F.exp(F.lit(model.slope) * (F.lit(model.middle) - F.col(mean))))
-    return rated.where(score <= limit).select(*[F.col(f"`{c}`") for c in names])
+    rated_text = free_name(documents, "rated_text")
+    rated = with_means(documents.withColumn(rated_text, F.col("text")), rated_text, model, mean)
+    return rated.where(model.score(F.col(mean)) <= limit).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def in_held_out_fold(doc_id: str = "doc_id"):
