@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,25 @@ def test_licences(spark, documents):
     assert sorted(map(tuple, found)) == [(1, "Apache-2.0", False), (2, "MIT", True)]
 
 
+def test_full_licence_texts(spark):
+    # made-up owners; the texts are wrapped anew, so that other words open their lines
+    texts = {}
+    for licence, text in licences.full_texts():
+        texts.setdefault(licence, text)
+    rows, expected = [], {}
+    for licence, text in texts.items():
+        for width in (50, 72, 100):
+            # copyright statements keep their own lines
+            paragraphs = (p if re.search(r"Copyright [(\[]", p) else textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text))
+            owner = "Copyright (c) 2020 Example Ltd. All rights reserved.\n\n" if licence in licences.HEADINGS else ""
+            expected[len(rows)] = (licence, True)
+            rows.append((len(rows), owner + "\n\n".join(paragraphs)))
+    rows += [(1000, "Copyright 2020 X. All rights reserved."), (1001, texts["MIT"].replace("free of charge", "for a fee"))]
+    expected[1000] = ("All-Rights-Reserved", True)
+    found = licences.scanned(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert {r["doc_id"]: (r["licence"], r["whole_text"]) for r in found if r["whole_text"]} == expected
+
+
 def test_pages_lose_template_and_furniture(spark, empty):
     # made-up pages of one site
     page = "<html><title>t</title><body><div><b>Our</b> site</div>{}<script>var t='</p>'</script><div class='ad'>Buy</div><p>{} &amp;\n more<br>x<p>Last {}</body>"

@@ -1,6 +1,6 @@
 """Find known licence texts by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings are
+Case, punctuation, white space, copyright statements and equivalent spellings are
 normalised away, so any copy of a licence text has one digest, and one hash join
 compares all documents with all known licences. Whole texts are looked up, and so
 is every single line, since a licence notice usually stands on its own line.
@@ -8,6 +8,9 @@ is every single line, since a licence notice usually stands on its own line.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,40 @@ EQUIVALENT_SPELLINGS = {
     "noncommercial": "non commercial",
     "merchantibility": "merchantability",
     "per cent": "percent",
+    "https": "http",
+}
+
+#: Licences that name their owner or add nothing but a heading, with the headings in use. The others have one of their own.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "New BSD License"),
+    "ISC": ("ISC License", "The ISC License"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+}
+#: Where the Free Software Foundation has had its office, as its licences say.
+_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "<https://fsf.org/>",
+)
+
+# A copyright statement opens its line and ends with it, or where a notice begins. Licence
+# texts also speak of copyright, and a line may break before the word; no year or name follows then.
+_STATEMENT = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?i:copyright)[ \t]*(?:\((?i:c)\)|©|[\[<]|\d{4})|\((?i:c)\)[ \t]*(?:(?i:copyright)|\d{4})|©|"
+    r"[Cc]opyright (?:by |[Tt]he )?(?!Notice|Owner|Holder|Licen[sc]e|Law)\p{Lu})[^\n]*?"
+    r"(?=(?i:all rights reserved|(?:this [a-z ]{1,40} is )?(?:licen[sc]ed|released|distributed) under|"
+    r"spdx-licen[sc]e-identifier|permission (?:is|to) |redistribution and use)|$)"
+)
+# Where BSD texts name their owner.
+_OWNERS = {
+    r"neither the names? of .{1,200}? (?:nor|may) ": "neither the name of the copyright holder nor ",
+    r"provided by .{1,200}? as is ": "provided by the copyright holders and contributors as is ",
+    r"in no event shall .{1,200}? be liable ": "in no event shall the copyright holder or contributors be liable ",
 }
 
-#: Short licences and the notices that name a licence, one wording per line. Add others as a table.
+#: The notices that name a licence, one wording per line. Add others as a table.
 KNOWN_LICENCES = """
 Apache-2.0 | Licensed under the Apache License, Version 2.0.
 Apache-2.0 | SPDX-License-Identifier: Apache-2.0
@@ -56,18 +90,42 @@ All-Rights-Reserved | All rights reserved.
 
 
 def canonical(text: Column) -> Column:
-    """Letters and digits only, in lower case and common spelling, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}]*(copyright|\(c\)|©)[^\n]*$", "")
+    """Letters and digits only, in lower case and common spelling, without copyright statements and owners."""
+    plain = F.lower(F.regexp_replace(text, _STATEMENT, ""))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, common in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(common))
+    for owner, common in _OWNERS.items():
+        plain = F.regexp_replace(plain, owner, common)
     return plain
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and text of the common licences, in each form they are handed on in.
+
+    Texts come with and without a heading, "All rights reserved", numbers before their
+    conditions, and the advice on use after their end.
+    """
+    found = []
+    for file in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        forms = {text}
+        if licence.startswith("BSD"):
+            forms.add(re.sub(r"(?m)^\d\. ", "* ", text))
+        forms |= {form.replace(_ADDRESSES[0], other) for form in forms for other in _ADDRESSES}
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            forms |= {t.replace(_ADDRESSES[0], other) for t in (terms, terms + end) for other in _ADDRESSES}
+        for heading in ("", *HEADINGS.get(licence, ())):
+            for reserved in ("", "All rights reserved.\n") if licence in HEADINGS else ("",):
+                found += [(licence, f"{heading}\n{reserved}{form}") for form in sorted(forms)]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text``: the wordings that come with the library."""
-    lines = [line.split(" | ", 1) for line in KNOWN_LICENCES.strip().splitlines()]
-    return spark.createDataFrame(lines, "licence string, text string")
+    """``licence, text``: the notices and full texts that come with the library."""
+    lines = [tuple(line.split(" | ", 1)) for line in KNOWN_LICENCES.strip().splitlines()]
+    return spark.createDataFrame(lines + full_texts(), "licence string, text string")
 
 
 def scanned(documents: DataFrame, licences: DataFrame) -> DataFrame:
