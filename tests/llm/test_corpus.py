@@ -209,7 +209,7 @@ def test_pages_lose_template_and_furniture(spark, empty):
     rows = [(i, f"http://a.example/{i}", page.format("<nav>Menu</nav>", f"Story {i}", i)) for i in range(12)]
     rows += [(20, None, None), (21, "::bad", "<article><h1>T</h1><p>One<aside>no</aside></article><div>out</div>")]
     found = {r["page_id"]: r["text"] for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {**{i: f"Story {i} & more x\nLast {i}" for i in range(12)}, 20: "", 21: "T\nOne"}
+    assert found == {**{i: f"Story {i} & more x\nLast {i}" for i in range(12)}, 20: "", 21: "T\nOne\nout"}
 
 
 def test_repeated_pages_keep_their_text(spark):
@@ -222,6 +222,17 @@ def test_repeated_pages_keep_their_text(spark):
     assert all(found[i] == "Plain story" for i in range(12, 24))
 
 
+def test_text_outside_articles_stays(spark):
+    # made-up blog pages: the story in a div, comments and a box of the site in article elements
+    page = (
+        "<body><div>Site</div><div><p>Story {0}</p></div><article class='comment'>Nice {0}</article>"
+        "<article class='post category-social'><p>More of {0}</p><p>Quoted</p><div>Share</div></article></body>"
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}\nMore of {i}\nQuoted" for i in range(12)}
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     # made up for the test: one harmless word stands for insults
     rows = [(i, prose(i, 80) + (" zorkish" + "abc"[i % 3]) * (2 if i % 4 == 0 else 0)) for i in range(400)]

@@ -44,11 +44,15 @@ _ENDS_PARAGRAPH = frozenset(
     "nav ol p pre section table ul".split()
 )
 _CONTENT = frozenset(("article", "main"))
+# Running text of an article: many pages may quote the same passage.
+_RUNNING = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form head header menu nav title".split())
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav|navbar|newsletter|"
     r"notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=$|[\s_-])"
 )
+# Class names that say what an article is about or how it is laid out, not what it is.
+_TOPICS = re.compile(r"(?:^|(?<=\s))(?:category|format|has|no|tag|with|without)-\S+")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # White space of HTML; other spaces belong to the text.
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
@@ -100,7 +104,9 @@ def parse(source: str) -> Element:
                 if stack[depth].tag not in _INLINE:
                     break
         names = " ".join(" ".join(filter(None, n)) for n in _NAMES.findall(token[4])).lower()
-        named = tag not in _CONTENT and tag != "body" and bool(names and _FURNITURE_NAMES.search(names))
+        if tag == "article":
+            names = _TOPICS.sub("", names)
+        named = tag not in ("main", "body") and bool(names and _FURNITURE_NAMES.search(names))
         child = Element(tag, tag in _FURNITURE or named)
         stack[-1].parts.append(child)
         if tag not in _VOID and not token[4].endswith("/"):
@@ -114,62 +120,72 @@ def _is_article(element: Element) -> bool:
     return element.tag in _CONTENT and not element.furniture
 
 
-def _walk(root: Element) -> list[tuple[Element, Element | None]]:
-    """All elements, parents first, each with its nearest article; no recursion, as pages nest deeply."""
-    found, waiting = [], [(root, None)]
+def _walk(root: Element) -> list[tuple[Element, Element | None, bool]]:
+    """All elements, parents first, each with its nearest article and whether it is running text of one.
+
+    No recursion, as pages nest deeply.
+    """
+    found, waiting = [], [(root, None, False)]
     while waiting:
-        element, article = waiting.pop()
+        element, article, running = waiting.pop()
         if _is_article(element):
-            article = element
-        found.append((element, article))
-        waiting.extend((part, article) for part in reversed(element.parts) if isinstance(part, Element))
+            article, running = element, False
+        elif article is not None and (element.tag in _RUNNING or element.tag in _INLINE):
+            running = True
+        found.append((element, article, running))
+        waiting.extend((part, article, running) for part in reversed(element.parts) if isinstance(part, Element))
     return found
 
 
 def subtree_hashes(root: Element, host: str) -> tuple[int, dict[int, int]]:
     """A 64-bit hash of the page, and one of every subtree that may be template, by the element's ``id()``.
 
-    Left out are articles, the text in them, and every element around one: many pages may
-    be copies of one another, and that does not make their article template.
+    Left out are articles and every element around one: many pages may be copies of one
+    another, and that does not make their article template. Within an article only boxes
+    without running text may be, if they hold less than half of its letters.
     """
     digests: dict[int, bytes] = {}
-    hashes: dict[int, int] = {}
-    around: set[int] = set()  # articles and the elements that hold one
-    for element, article in reversed(_walk(root)):
+    letters: dict[int, int] = {}
+    kept: set[int] = set()  # articles, their running text, and the elements that hold either
+    boxes: list[tuple[Element, Element | None]] = []
+    for element, article, running in reversed(_walk(root)):
         digest = hashlib.blake2b(f"{element.tag}\n".encode(), digest_size=8)
-        holds = element is article
+        holds = element is article or (running and element.tag in _RUNNING)
+        size = 0
         for part in element.parts:
             if isinstance(part, Element):
                 digest.update(digests[id(part)])
-                holds = holds or id(part) in around
+                size += letters[id(part)]
+                holds = holds or id(part) in kept
             else:
-                digest.update(b"\0" + part.strip().encode(errors="replace"))
-        digests[id(element)] = digest.digest()
+                text = part.strip()
+                digest.update(b"\0" + text.encode(errors="replace"))
+                size += len(text)
+        digests[id(element)], letters[id(element)] = digest.digest(), size
         if holds:
-            around.add(id(element))
-        elif article is None and element.parts and element is not root:
-            keyed = hashlib.blake2b(digest.digest(), digest_size=8, key=host.encode(errors="replace")[:64])
+            kept.add(id(element))
+        elif not running and element.parts and element is not root:
+            boxes.append((element, article))
+    hashes: dict[int, int] = {}
+    for element, article in boxes:
+        if article is None or 2 * letters[id(element)] < letters[id(article)]:
+            keyed = hashlib.blake2b(digests[id(element)], digest_size=8, key=host.encode(errors="replace")[:64])
             hashes[id(element)] = int.from_bytes(keyed.digest(), "little", signed=True) & ~_TURNS | turn_of(host)
     return int.from_bytes(digests[id(root)], "little", signed=True), hashes
 
 
 def main_text(root: Element, template: set[int]) -> str:
-    """The blocks of the article, or of the whole page if no element holds one, joined by line breaks.
+    """The blocks of the page that are neither template nor furniture, joined by line breaks.
 
     ``template`` holds the ``id()`` of elements to delete. White space within a block
     becomes one space, and character references are decoded.
     """
-    articles = [e for e, _ in _walk(root) if e.tag in _CONTENT and not e.furniture]
     blocks: list[list[str]] = [[]]
     waiting: list = [root]
-    inside = 0 if articles else 1
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
-            if inside > 0:
-                blocks[-1].append(part)
-        elif isinstance(part, int):
-            inside += part
+            blocks[-1].append(part)
         elif part is None:
             blocks.append([])
         elif part.furniture or id(part) in template:
@@ -177,9 +193,8 @@ def main_text(root: Element, template: set[int]) -> str:
         elif part.tag == "br":
             waiting.append(" ")
         else:
-            entered = part.tag in _CONTENT and bool(articles)
             edge = [] if part.tag in _INLINE else [None]
-            waiting.extend([*edge, *([-1] if entered else []), *reversed(part.parts), *([1] if entered else []), *edge])
+            waiting.extend([*edge, *reversed(part.parts), *edge])
     texts = (_SPACE.sub(" ", html.unescape("".join(block))).strip(" ") for block in blocks)
     return "\n".join(text for text in texts if text)
 
