@@ -64,6 +64,15 @@ def test_near_duplicates_equal_brute_force(documents, texts, empty):
     assert kept == {i for i, g in group.items() if i == g} | {None}
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    # made up for the test: ids that are repeated or missing
+    base = prose(11, 200)
+    rows = [(1, base), (2, base + " end"), (2, prose(12, 200)), (None, base + " fin"), (None, prose(13, 200)), (3, prose(14, 200)), (3, prose(14, 200) + " end")]
+    found = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["text"] for r in found} - {rows[5][1], rows[6][1]} == {rows[i][1] for i in (0, 2, 4)}
+    assert len(found) == 4
+
+
 def test_sketches_never_rule_out_a_link():
     words = prose(8, 600).split()
     for changed in range(0, 600, 40):

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.text import read_documents
+from wardbook.llm.text import free_name, read_documents
 from wardbook.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -446,12 +446,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without all but the smallest id of every group of near duplicates.
+    """``documents`` with one row of every group of near duplicates, that with the smallest id.
 
-    Rows that are equal in every column are one document. Rows without an id stay.
+    Rows that share an id, or have none, each count with their own text. Rows that are
+    equal in every column are one document.
     """
-    repeated = near_duplicates(documents).where("component_id < doc_id").select("doc_id").distinct()
-    return documents.join(repeated, "doc_id", "left_anti").select(*documents.columns).dropDuplicates()
+    key = free_name(documents, "row_key")
+    keyed = documents.withColumn(key, F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]))
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    ids = keyed.select(key, F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("place"))
+    first = groups.distinct().join(ids, key).groupBy("component_id").agg(F.min("place").alias("place"))
+    return keyed.join(first.select(F.col(f"place.{key}")), key, "left_semi").select(*documents.columns).dropDuplicates()
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
