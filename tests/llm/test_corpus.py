@@ -125,6 +125,13 @@ def test_symbol_noise_is_rejected_and_prose_kept(spark):
     assert kept == set(range(30))
 
 
+def test_short_noise_is_rejected_and_short_prose_kept(spark):
+    good = [(i, prose(i, 200 if i < 30 else 50), "en", "s", 0) for i in range(60)]
+    noise = [(99, " ".join(w + "***" for w in prose(99, 50).split()), "en", "s", 0)]
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(good + noise, DOCUMENT)).collect()}
+    assert kept == set(range(60))
+
+
 def test_fingerprints_follow_edits_and_order(spark, documents, empty):
     base = prose(5, 400).split()
     swapped = " ".join(base[200:] + base[:200])

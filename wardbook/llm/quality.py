@@ -4,7 +4,7 @@ Two histograms describe a document: its characters by class, and its words by
 common function word, all others together. Each is compared with the same histogram of every reference
 language by Jensen-Shannon distance, and the nearest language counts. Markup,
 tables, symbol noise and shouting differ from all of them. Short texts have
-noisy histograms, so they are not judged by distance.
+noisy histograms, so their limits are wider.
 """
 
 from __future__ import annotations
@@ -27,9 +27,7 @@ SYMBOLS = "#*$%&|<>"
 #: Documents with fewer words are rejected, and so are those that repeat more of their words than this.
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Distances are judged from this many words on.
-LEAST_WORDS_FOR_DISTANCE = 100
-#: Largest Jensen-Shannon distances (0 to 1) of a document that is kept.
+#: Largest Jensen-Shannon distances (0 to 1) of a long document that is kept.
 MOST_CHARACTER_DISTANCE = 0.27
 MOST_WORD_DISTANCE = 0.28
 
@@ -149,12 +147,17 @@ def nearest(measures: str, histogram: str, references: list[dict]) -> Column:
     return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
 
 
+def _limit(most: float, least: float, spread: float, n: Column) -> Column:
+    """``most``, or more for histograms of few counts: chance moves their distance by the root of the number."""
+    return F.greatest(F.lit(most), least + spread / F.sqrt(F.greatest(n, F.lit(1))))
+
+
 def judged(documents: DataFrame, text: str = "text", lang: str = "lang", references: list[dict] | None = None) -> DataFrame:
     """``documents`` with one struct column ``quality``: the measures, both distances and the verdict.
 
     ``base_failed``: fewer than ten words, or over a fifth of the words in repeated runs.
-    ``kept``: not failed, and near enough to some reference language by both histograms
-    wherever the text is long enough to tell. NULL and blank texts fail. The language
+    ``kept``: not failed, and near enough to some reference language by both
+    histograms, for the length of the text. NULL and blank texts fail. The language
     column only says which documents a reference is learnt from. Columns named
     ``measures`` or ``quality`` are replaced.
     """
@@ -167,18 +170,17 @@ def judged(documents: DataFrame, text: str = "text", lang: str = "lang", referen
                     (F.col("measures.n_words") < LEAST_WORDS)
                     | (F.col("measures.n_repeat_words") * 100 > F.col("measures.n_words") * MOST_REPEATED_PERCENT)
                 ).alias("base_failed"),
-                F.when(
-                    F.col("measures.n_words") >= LEAST_WORDS_FOR_DISTANCE, nearest("measures", "characters", references)
-                ).alias("character_distance"),
-                F.when(
-                    F.col("measures.n_words") >= LEAST_WORDS_FOR_DISTANCE, nearest("measures", "common", references)
-                ).alias("word_distance"),
+                *[
+                    F.when(F.col("measures.n_words") >= LEAST_WORDS, nearest("measures", histogram, references)).alias(name)
+                    for histogram, name in (("characters", "character_distance"), ("common", "word_distance"))
+                ],
             )
         }
     )
-    near = (F.coalesce(F.col("quality.character_distance"), F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
-        F.coalesce(F.col("quality.word_distance"), F.lit(0.0)) <= MOST_WORD_DISTANCE
-    )
+    n_characters = F.aggregate("quality.characters", F.lit(0).cast("long"), lambda a, b: a + b)
+    near = (
+        F.coalesce("quality.character_distance", F.lit(0.0)) <= _limit(MOST_CHARACTER_DISTANCE, 0.1, 4, n_characters)
+    ) & (F.coalesce("quality.word_distance", F.lit(0.0)) <= _limit(MOST_WORD_DISTANCE, 0.03, 2.5, F.col("quality.n_words")))
     return rated.withColumn("quality", F.col("quality").withField("kept", ~F.col("quality.base_failed") & near)).drop(
         "measures"
     )
