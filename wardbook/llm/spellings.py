@@ -11,7 +11,8 @@ found from the end of the words. One task holds the acceptor of one such group a
 from __future__ import annotations
 
 import itertools
-import string
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 #: A form is at least so many times as frequent as its variant.
 TIMES_AS_FREQUENT = 10
+#: A task hands on its counts once it holds more than so many words.
+WORDS_AT_ONCE = 500_000
 PAIRS_AT_ONCE = 20_000
 
 _PAIRS = "word string, near string, near_n long"
@@ -36,19 +39,35 @@ def vocabulary(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_c
     """``word, n``: the corpus' words and how often each occurs in ``documents`` (text).
 
     Words are the longest runs of letters, with A-Z lower-cased. Shorter and rarer words
-    than given are left out. A NULL text has none.
+    than given are left out. A NULL text has none. Each task counts its own words first.
     """
-    runs = F.regexp_extract_all(whole_text(F.col("text")), F.lit(f"[{LETTERS}]{{{least_letters},}}"), F.lit(0))
-    spelled = documents.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    return spelled.groupBy(lowered.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    pattern = f"[{LETTERS}]{{{least_letters},}}"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, counts = re.compile(pattern), Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(runs.findall(text.as_py().lower().decode("utf-8", "replace")))
+                if len(counts) > WORDS_AT_ONCE:
+                    yield counted(counts)
+                    counts.clear()
+        yield counted(counts)
+
+    def counted(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    texts = documents.select(whole_text(F.col("text")).cast("binary").alias("text"))
+    found = texts.mapInArrow(count, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 class Acceptor:
     """The smallest automaton that accepts some words; each state knows how many endings it accepts.
 
     ``arcs`` maps a letter to the next state and to the number of words that come before
-    those behind it, so a path adds up to its word's place in order.
+    those behind it, so a path adds up to its word's place in order. ``signs`` has a bit for
+    each letter that leads on, and the lowest one for the end of a word: states without a
+    common bit accept no common ending.
     """
 
     def __init__(self, words: list[str]):
@@ -56,6 +75,7 @@ class Acceptor:
         self.arcs: list[dict[str, tuple[int, int]]] = []
         self.final: list[bool] = []
         self.endings: list[int] = []
+        self.signs: list[int] = []
         self._known: dict[tuple, int] = {}
         open_states: list[tuple[bool, dict[str, int]]] = [(False, {})]
         before = ""
@@ -78,13 +98,15 @@ class Acceptor:
         key = (final, *arcs.items())
         if key not in self._known:
             self._known[key] = len(self.arcs)
-            total, numbered = int(final), {}
+            total, numbered, signs = int(final), {}, int(final)
             for letter, state in arcs.items():
                 numbered[letter] = (state, total)
                 total += self.endings[state]
+                signs |= 2 << ord(letter) % 61
             self.arcs.append(numbered)
             self.final.append(final)
             self.endings.append(total)
+            self.signs.append(signs)
         return self._known[key]
 
 
@@ -96,7 +118,7 @@ def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
     comes once.
     """
     acceptor = Acceptor(words)
-    arcs, final = acceptor.arcs, acceptor.final
+    arcs, final, signs = acceptor.arcs, acceptor.final, acceptor.signs
     # state and place of either side, and the letter that must not follow on the second one
     edited: list[tuple[int, int, int, int, str]] = []
     same = [(acceptor.start, 0)]
@@ -105,16 +127,22 @@ def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
         out = list(arcs[state].items())
         for k, (letter, (after, skipped)) in enumerate(out):
             same.append((after, place + skipped))
-            edited.append((after, place + skipped, state, place, letter))
-            edited += [(after, place + skipped, other, place + more, "") for _, (other, more) in out[k + 1 :]]
+            ahead = signs[after]
+            if ahead & signs[state]:
+                edited.append((after, place + skipped, state, place, letter))
+            for _, (other, more) in out[k + 1 :]:
+                if ahead & signs[other]:
+                    edited.append((after, place + skipped, other, place + more, ""))
         while edited:
             a, i, b, j, barred = edited.pop()
             if final[a] and final[b]:
                 yield i, j
+            onward = arcs[b]
             for letter, (after, skipped) in arcs[a].items():
-                if letter != barred and letter in arcs[b]:
-                    other, more = arcs[b][letter]
-                    edited.append((after, i + skipped, other, j + more, ""))
+                if letter in onward and letter != barred:
+                    other, more = onward[letter]
+                    if signs[after] & signs[other]:
+                        edited.append((after, i + skipped, other, j + more, ""))
 
 
 def _initial_states(word: Column) -> Column:
@@ -138,22 +166,26 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        pairs = (pair for (mirrored, _, half), group in itertools.groupby(rows, lambda row: row[:3]) for pair in met(mirrored, half, group))
+        pairs = (pair for state, group in itertools.groupby(rows, lambda row: row[:3]) for pair in met(*state, group))
         while some := list(itertools.islice(pairs, PAIRS_AT_ONCE)):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["word", "near", "near_n"])
 
-    def met(mirrored: bool, half: str, group: Iterator[tuple]) -> Iterator[tuple[str, str, int]]:
+    def met(mirrored: bool, shorter: int, half: str, group: Iterator[tuple]) -> Iterator[tuple[str, str, int]]:
         members = [(word[: len(word) - len(half)][::-1] if mirrored else word[len(half) :], word, n) for *_, word, n in group]
-        if len(members) > 1:
-            members.sort()
-            for i, j in one_edit_apart([rest for rest, *_ in members]):
-                (_, a, a_n), (_, b, b_n) = members[i], members[j]
+        if len(members) == 1 or all(len(word) > shorter for _, word, _ in members):
+            return
+        members.sort()
+        first = shorter // 2
+        for i, j in one_edit_apart([rest for rest, *_ in members]):
+            (_, a, a_n), (_, b, b_n) = members[i], members[j]
+            # two longer words meet by their own length, and a shared first half counts before a last one
+            if min(len(a), len(b)) == shorter and not (mirrored and a[:first] == b[:first]):
                 yield a, b, b_n
                 yield b, a, a_n
 
     grouped = words.select(F.explode(_initial_states(F.col("word"))).alias("state"), "word", "n").select("state.*", "word", "n")
     state = ["mirrored", "shorter", "half"]
-    return grouped.repartition(*state).sortWithinPartitions(*state).mapInArrow(compose, _PAIRS).distinct()
+    return grouped.repartition(*state).sortWithinPartitions(*state).mapInArrow(compose, _PAIRS)
 
 
 def _roots(forms: DataFrame) -> DataFrame:
