@@ -22,6 +22,7 @@ DISCHARGES = "discharge_records"
 FACILITIES = "facility_info"
 DRG_DOCUMENTS = "drg_documents"
 INFECTIONS = "infection_reports"
+PATIENT_LINKS = "patient_links"
 
 
 class _Curated:
@@ -77,6 +78,9 @@ class Inputs(_Curated):
     def raw_infections(self) -> DataFrame:
         return read_landed(self.spark, self.source_dir, INFECTIONS, schemas.RAW_INFECTION)
 
+    def patient_links(self) -> DataFrame:
+        return read_landed(self.spark, self.source_dir, PATIENT_LINKS, schemas.PATIENT_LINKS)
+
 
 def _number_rows(df: DataFrame) -> DataFrame:
     """Number each file's rows from 2 as ``_row``.

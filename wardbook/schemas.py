@@ -92,6 +92,15 @@ RAW_INFECTION = T.StructType(
     )
 )
 
+PATIENT_LINKS = T.StructType(
+    [
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("line_number", T.IntegerType(), True),
+        T.StructField("patient_key", T.LongType(), True),
+        T.StructField("discharge_date", T.DateType(), True),
+    ]
+)
+
 DISCHARGE = T.StructType(
     [
         T.StructField("facility_id", T.StringType(), True),

@@ -10,6 +10,7 @@ appending to it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ def read_landed(spark: SparkSession, source_dir: str, name: str, schema: T.Struc
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
+def files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files below ``paths``, in groups that share their first line.
+
+    Tasks read the lines and keep one per file. Empty files are left out.
+    """
+    lines = spark.read.text(list(paths)).where("_metadata.file_block_start = 0")
+    places = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("place"))
+    groups: dict[str, list[str]] = {}
+    for path, header in places.groupBy("path").agg(F.min_by("value", "place")).orderBy("path").collect():
+        groups.setdefault(header, []).append(unquote(path))
+    return [groups[header] for header in sorted(groups)]
+
+
 def read_csv_text(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -40,10 +54,10 @@ def read_csv_text(
 
     Headers are mapped to snake case ('APR DRG Code' becomes 'apr_drg_code').
     Spark takes one header per read and maps the other files' cells by
-    position, so each path is read on its own and the parts are combined by
-    column name: different paths may order their columns differently or carry
-    extra ones (missing columns are NULL). Files under one path must share a
-    header; the read fails when one differs, instead of swapping its values. Doubled quotes inside quoted cells are read as one quote, and
+    position, so files are grouped by their header line, each group is read at
+    once and the groups are combined by column name: files may order their
+    columns differently or carry extra ones (missing columns are NULL), also
+    within one folder. Doubled quotes inside quoted cells are read as one quote, and
     ``multi_line`` allows line breaks inside quoted cells. With ``with_file``
     each row also carries its file's name (``_file_name``), modification time
     (``_file_modified``) and path (``_file_path``), and its place in the read:
@@ -72,8 +86,8 @@ def read_csv_text(
     if not listed:
         raise ValueError("read_csv_text needs at least one path")
     parts = []
-    for path in listed:
-        part = reader.csv(path)
+    for files in files_by_header(spark, listed) or [listed]:
+        part = reader.csv(files)
         parts.append(part.select([F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in part.columns] + meta))
     df = parts[0]
     for part in parts[1:]:
