@@ -259,7 +259,7 @@ def test_toxicity_on_unseen_texts(spark, empty):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert toxicity.drop_toxic(documents, labels).columns == ["doc_id", "text"]
     nothing = toxicity.learn(empty, labels)
-    assert toxicity.scored(documents.limit(1), "text", nothing).first()["score"] == 0.5
+    assert 0.49 < toxicity.scored(documents.limit(1), "text", nothing).first()["score"] < 0.5
 
 
 def test_clean_texts_stay_with_few_or_no_toxic_labels(spark):
@@ -271,3 +271,53 @@ def test_clean_texts_stay_with_few_or_no_toxic_labels(spark):
         kept = {r["doc_id"] for r in toxicity.drop_toxic(documents, labels).collect()}
         assert kept >= set(range(2, 60))
     assert toxicity.drop_toxic(documents, labels.limit(0)).count() == 60
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t"])
+def test_long_white_space_is_encoded_like_short(blank, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = bpe.read_ranks(path)
+    texts = [blank * 300, f"one{blank * 300}two", f"{blank * 300}3 x{blank * 100} y\x1c{blank * 200}"]
+    want = [bpe.encoding(ranks).encode_ordinary(text) for text in texts]
+    with monkeypatch.context() as patched:
+        patched.setattr(bpe, "_LONG_BLANK", re.compile(r"[^\S\x1c-\x1f]{50,}"))
+        assert [bpe.encode(text, ranks) for text in texts] == want
+    long = f"a{blank * 2_000_000}b"
+    assert bpe.decode(bpe.encode(long, ranks), ranks) == long.encode()
+
+
+def test_the_mix_and_the_shards_keep_columns_named_like_their_own(spark, documents):
+    names = ["rate", "target", "source_size", "copies", "mixed_source", "part", "part_start", "part_first", "bytes_before", "rows_before"]
+    names += ["shard_first", "whole_group", "row_key", "mean_ratio"]
+    named = documents.select("*", *[F.lit(name).alias(name) for name in names])
+    mixed = mixture.mix(named)
+    assert mixed.columns == named.columns
+    assert all(r[name] == name for r in mixed.collect() for name in names)
+    sized = named.withColumn("size", shards.stored_size(F.col("text")))
+    placed = shards.balanced_shards(sized, "size", ["text", "doc_id"], 3)
+    rows = placed.collect()
+    assert len(rows) == documents.count() and all(r[name] == name for r in rows for name in names)
+
+
+def test_equal_texts_share_a_shard_and_shards_are_balanced(spark):
+    deal = random.Random(12)
+    rows = [(i, f"t{deal.randrange(120)}", deal.randrange(20, 60)) for i in range(600)] + [(1000 + i, None, 50) for i in range(6)]
+    placed = shards.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string, size long"), "size", ["text", "doc_id"], 10).collect()
+    groups, sizes, slots = {}, {}, {}
+    for r in placed:
+        groups.setdefault(r["text"], set()).add(r["shard"])
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert all(len(found) == 1 for found in groups.values())
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+    share = sum(sizes.values()) / 10
+    assert all(abs(size - share) <= 600 for size in sizes.values())
+
+
+def test_a_score_of_a_half_counts_as_toxic_and_no_evidence_scores_below(spark):
+    # made up for the test: labels of one kind only
+    rows = [(i, prose(i, 20)) for i in range(8)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, toxic int")
+    assert all(r["score"] < 0.5 for r in toxicity.scored(texts, "text", toxicity.learn(texts, labels)).collect())
+    assert toxicity.drop_toxic(texts, labels).count() == 8

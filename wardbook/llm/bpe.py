@@ -26,6 +26,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Texts are encoded in pieces of about this many characters.
 PIECE_CHARS = 100_000
 
+# Long white space; U+001C to U+001F are none to the tokenizer.
+_LONG_BLANK = re.compile(rf"[^\S\x1c-\x1f]{{{PIECE_CHARS},}}")
 # A match begins with white space or has none, so it never runs from another character into a space.
 _BOUNDARY = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")
 
@@ -51,9 +53,20 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(text: str, ranks: bytes) -> list[int]:
-    """Token ids of a whole text, special strings read as ordinary text."""
+    """Token ids of a whole text, special strings read as ordinary text.
+
+    The split pattern fails on a million white-space characters in a row. It takes such a run
+    as one match, at the end of a text whole and else without its last character, so long
+    runs are merged as that match directly.
+    """
     encoder = encoding(ranks)
-    return [token for piece in pieces(text) for token in encoder.encode_ordinary(piece)]
+    ids, start = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [token for piece in pieces(text[start : run.start()]) for token in encoder.encode_ordinary(piece)]
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + [token for piece in pieces(text[start:]) for token in encoder.encode_ordinary(piece)]
 
 
 def decode(ids: list[int], ranks: bytes) -> bytes:

@@ -67,22 +67,27 @@ def copies(rate: Column, doc_id: Column, seed: int) -> Column:
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
-def with_copies(documents: DataFrame, size: Column, seed: int = 17, name: str = "copies") -> DataFrame:
-    """``documents`` with ``source_size``, ``target`` and ``name``, how often the mix takes each row.
+def with_copies(
+    documents: DataFrame, size: Column, seed: int = 17, names: tuple[str, str, str] = ("source_size", "target", "copies")
+) -> DataFrame:
+    """``documents`` with its source's size and target, and how often the mix takes each row, as ``names``.
 
     Needs ``doc_id`` and ``source``; a NULL source is a source of its own, rows with equal
     or NULL ids draw alike, and columns of the added names are replaced. An empty table
     gives an empty table.
     """
-    documents = documents.drop("source_size", "target", name)
+    documents = documents.drop(*names)
     targets = cut_lineage(source_targets(documents.select("source", size.alias("size"))))
     sized = targets.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
-    key = free_name(documents, "mixed_source")
-    rates = targets.withColumnRenamed("source", key)
+    source_size, target, taken = names
+    key, rate = free_name(documents, "mixed_source"), free_name(documents, "rate")
+    rates = targets.select(
+        F.col("source").alias(key), F.col("source_size").alias(source_size), F.col("target").alias(target), F.col("rate").alias(rate)
+    )
     joined = documents.join(
         F.broadcast(rates) if sized <= BROADCAST_BYTES else rates, F.col("source").eqNullSafe(F.col(key)), "left"
     )
-    return joined.withColumn(name, copies(F.col("rate"), F.col("doc_id"), seed)).drop(key, "rate")
+    return joined.withColumn(taken, copies(F.col(rate), F.col("doc_id"), seed)).drop(key, rate)
 
 
 def mix(documents: DataFrame, seed: int = 17) -> DataFrame:
@@ -90,9 +95,11 @@ def mix(documents: DataFrame, seed: int = 17) -> DataFrame:
 
     Size is the number of words. Columns and their order stay as they were.
     """
-    taken = free_name(documents, "copies")
-    mixed = with_copies(documents, F.size(words(F.col("text"))), seed, taken)
-    return mixed.withColumn(taken, F.explode(F.array_repeat(F.lit(1), F.col(taken)))).select(*documents.columns)
+    names = tuple(free_name(documents, name) for name in ("source_size", "target", "copies"))
+    mixed = with_copies(documents, F.size(words(F.col("text"))), seed, names)
+    taken = names[-1]
+    mixed = mixed.withColumn(taken, F.explode(F.array_repeat(F.lit(1), F.col(taken))))
+    return mixed.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def corpus_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,11 +99,11 @@ def calibrated(model: Model, means: pd.DataFrame) -> Model:
     """``model`` with a logistic curve through ``mean, toxic, n``: how many texts have each mean ratio.
 
     Texts of one class show no threshold. The score of a text without evidence is then the
-    share of toxic texts, but at most a half, as nothing speaks against such a text.
+    share of toxic texts, but below a half, as nothing speaks against such a text.
     """
     x, y, n = (means[c].to_numpy(float) for c in ("mean", "toxic", "n"))
     if len(np.unique(y)) < 2:
-        share = min(0.5, (n @ y + 1) / (n.sum() + 2))
+        share = min(0.499, (n @ y + 1) / (n.sum() + 2))
         return replace(model, slope=1.0, middle=float(np.log((1 - share) / share)))
     centre = np.average(x, weights=n)
     spread = np.sqrt(np.average((x - centre) ** 2, weights=n)) or 1.0
@@ -211,12 +211,12 @@ def scored(documents: DataFrame, text: str, model: Model, name: str = "score") -
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that do not score above ``limit``, columns unchanged."""
+    """The rows of ``documents`` that score below ``limit``, columns unchanged."""
     model = learn(documents, labels)
     mean = free_name(documents, "mean_ratio")
     rated_text = free_name(documents, "rated_text")
     rated = with_means(documents.withColumn(rated_text, F.col("text")), rated_text, model, mean)
-    return rated.where(model.score(F.col(mean)) <= limit).select(*[F.col(f"`{c}`") for c in documents.columns])
+    return rated.where(model.score(F.col(mean)) < limit).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def in_held_out_fold(doc_id: str = "doc_id"):
@@ -230,5 +230,5 @@ def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = learn(documents, labels.where(~in_held_out_fold()))
     return scored(documents, "text", model).select(
-        "doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted")
+        "doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
