@@ -133,3 +133,9 @@ def test_exact_quantiles_with_heavy_ties(spark):
         vals = [v for k, v in rows if k == g]
         for i, p in enumerate([0.01, 0.5, 0.999]):
             assert got[g][f"q{i}"] == pytest.approx(_brute(vals, p)), (g, p)
+
+
+def test_quantiles_of_many_equal_values(spark):
+    df = spark.range(300_000).select(F.lit("a").alias("g"), F.when(F.col("id") < 10, F.col("id")).otherwise(500.0).alias("v"))
+    found = distributions.exact_quantiles(df, ["g"], "v", [0.25, 0.75], max_bracket_rows=1000)
+    assert [tuple(r) for r in found.collect()] == [("a", 300_000, 500.0, 500.0)]

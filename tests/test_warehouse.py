@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,11 +31,14 @@ def test_discharge_round_trip_keeps_types_order_and_null_partition(spark, scratc
 
 def test_free_text_partition_values_survive(spark, scratch):
     fac = spark.createDataFrame(
-        [("1", "A", "Clinic / Extension", 1.0, 2.0, "00501"), ("2", "B", None, None, None, None), ("3", "C", "Has space ", 0.0, 0.0, "1")],
+        [("1", "A", "Clinic / Extension", 1.0, 2.0, "00501"), ("2", "B", None, None, None, None), ("3", "C", "Has space ", 0.0, 0.0, "1"), ("4", "D", "", 0.0, 0.0, "1")],
         schemas.MEDICAL_FACILITY,
     )
     write_table(fac, f"{scratch}/f", partition_by="description")
-    assert _rows(read_table(spark, f"{scratch}/f", schemas.MEDICAL_FACILITY)) == _rows(fac)
+    stored = read_table(spark, f"{scratch}/f", schemas.MEDICAL_FACILITY)
+    assert _rows(stored) == _rows(fac)
+    assert {r["id"]: r["description"] for r in stored.where("id in ('2', '4')").collect()} == {"2": None, "4": ""}
+    assert any("description_folder=Has space" in unquote(file) for file in spark.read.parquet(f"{scratch}/f").inputFiles())
 
 
 def test_rewrite_replaces_partial_output(spark, scratch):

@@ -160,11 +160,13 @@ def exact_quantiles(
         updated = _null_safe_join(brackets.drop("lo", "hi", "below", "inside"), narrowed, keys + ["t"])
         brackets = cut_lineage(kept.unionByName(updated))
 
-    # rank the values inside each bracket and keep the targeted ranks
-    inside = _null_safe_join(vals, brackets, keys).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+    # a bracket of one value is that value, however often it occurs; the values inside the others are ranked
+    single = brackets.where(F.col("lo") == F.col("hi")).withColumn("v", F.col("lo"))
+    inside = _null_safe_join(vals, brackets.where(F.col("lo") < F.col("hi")), keys).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
     w = Window.partitionBy(*keys, "t").orderBy("v")
     ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w) - 1).where(F.col("rank") == F.col("r"))
-    picked = ranked.groupBy(*keys, "n", "pi", "pos").agg(
+    found = [df.select(*keys, "n", "pi", "pos", "side", "v") for df in (single, ranked)]
+    picked = found[0].unionByName(found[1]).groupBy(*keys, "n", "pi", "pos").agg(
         F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v0"),
         F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v1"),
     )

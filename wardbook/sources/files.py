@@ -125,7 +125,13 @@ def write_table(
     session's partition overwrite mode. ``balance_files`` adds a rebalancing
     shuffle on the partition column so each task writes files of one value;
     adaptive execution splits large values across tasks and merges small ones.
+
+    Folder names cannot tell empty text from NULL. So a text column stays in the
+    files as it is, and the folders are named after a copy, ``<column>_folder``.
     """
+    if partition_by is not None and isinstance(df.schema[partition_by].dataType, T.StringType):
+        df = df.withColumn(f"{partition_by}_folder", F.col(partition_by))
+        partition_by = f"{partition_by}_folder"
     if partition_by is not None and balance_files:
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
