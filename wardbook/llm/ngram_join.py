@@ -192,7 +192,7 @@ def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, class, tokens``: each text's set by number, and its rarest shingles in order.
+    """``doc_id, n_shingles, class, sketch, tokens``: each text's set by number, and its rarest shingles in order.
 
     Frequent shingles come last in the common order, so texts that only share a widespread
     passage do not meet. Their counts may be too high, which changes the order but no result.
@@ -205,21 +205,29 @@ def _profiles(texts: DataFrame) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
         for batch in batches:
-            sizes, classes, tokens = [], [], []
+            sizes, classes, sketches, tokens = [], [], [], []
             for value in batch.column(1):
                 found = shingles(value.as_py())
                 ordered = found[np.argsort(rank[_slots(found, COUNT_SLOTS)], kind="stable")]
                 sizes.append(len(found))
                 classes.append(_class_of(found) if len(found) else None)
+                sketches.append(_sketch(found))
                 tokens.append(ordered if len(found) <= LARGEST_SMALL else ordered[: _prefix(len(found))])
             offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32)
             flat = pa.array(np.concatenate(tokens) if tokens else np.empty(0, np.int64), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
-                ["doc_id", "n_shingles", "class", "tokens"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(classes, pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(offsets, flat),
+                ],
+                ["doc_id", "n_shingles", "class", "sketch", "tokens"],
             )
 
-    return cut_lineage(texts.mapInArrow(profile, "doc_id long, n_shingles long, class long, tokens array<long>"))
+    columns = "doc_id long, n_shingles long, class long, sketch array<long>, tokens array<long>"
+    return cut_lineage(texts.mapInArrow(profile, columns))
 
 
 def _boundary(profiles: DataFrame) -> int:
@@ -276,17 +284,9 @@ def _small_links(profiles: DataFrame, boundary: int) -> DataFrame:
     )
 
 
-def _lists(profiles: DataFrame, boundary: int) -> DataFrame:
-    """``token, class, size, place``: the inverted lists that hold more than one class."""
-    large = profiles.where(F.col("n_shingles") * 100 > LEAST_PERCENT * boundary)
-    shared = cut_lineage(
-        large.select("class", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        .where("low < high")
-        .select("token")
-    )
-    bits = profiles.sparkSession.sparkContext.broadcast(_known("token", shared))
+def _entries(large: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``token, class, size, place``: the inverted-list entries of at least the given ``tokens``."""
+    bits = large.sparkSession.sparkContext.broadcast(_known("token", tokens))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,8 +306,34 @@ def _lists(profiles: DataFrame, boundary: int) -> DataFrame:
                 ["token", "class", "size", "place"],
             )
 
-    found = large.select("class", "n_shingles", "tokens").mapInArrow(entries, "token long, class long, size long, place long")
-    return cut_lineage(found.distinct().join(shared, "token"))
+    chosen = large.select("class", "n_shingles", "tokens")
+    return chosen.mapInArrow(entries, "token long, class long, size long, place long")
+
+
+def _lists(profiles: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
+    """The inverted lists: ``a, b`` of those with two entries, and ``token, entries, class, size, place`` of longer ones.
+
+    Most shared shingles are shared by two sets only. Sums over a list tell whether its two
+    sets can link, so such lists are never brought together as rows.
+    """
+    large = profiles.where(F.col("n_shingles") * 100 > LEAST_PERCENT * boundary)
+    shared = large.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1")
+    summed = (
+        _entries(large, shared)
+        .groupBy("token")
+        .agg(
+            F.min("class").alias("a"),
+            F.max("class").alias("b"),
+            F.min(F.col("size") - F.col("place")).alias("overlap"),
+            F.sum("size").alias("sizes"),
+            F.count("*").alias("entries"),
+        )
+        .where("a < b")
+    )
+    summed = cut_lineage(summed.where((F.col("entries") > 2) | (F.col("overlap") >= _least_overlap(F.col("sizes"), F.lit(0)))))
+    longer = summed.where("entries > 2").select("token", "entries")
+    lists = _entries(large, longer).distinct().join(longer, "token")
+    return summed.where("entries = 2").select("a", "b").distinct(), cut_lineage(lists)
 
 
 def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
@@ -343,10 +369,19 @@ def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
     return df.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _sets(texts: DataFrame, classes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``class, shingles, sketch``: the whole sets of at least the given classes, each from its first document."""
+def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that can be similar enough by their sketches."""
+    one, other = (sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]) for side in "ab")
+    met = pairs.join(one, F.col("a") == F.col("class_a")).join(other, F.col("b") == F.col("class_b"))
+    return met.where(_sketches_allow(*map(F.col, ("size_a", "sketch_a", "size_b", "sketch_b")))).select("a", "b")
+
+
+def _sets(texts: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``class, shingles``: the whole sets of at least the classes in ``pairs``, each from its first document."""
     no_id = F.lit(-(1 << 63))
-    first = profiles.join(classes, "class").groupBy("class").agg(F.min(F.coalesce("doc_id", no_id)).alias("first_id"))
+    classes = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    placed = profiles.select("class", F.coalesce("doc_id", no_id).alias("doc_id"))
+    first = placed.join(classes, "class").groupBy("class").agg(F.min("doc_id").alias("first_id"))
     bits = texts.sparkSession.sparkContext.broadcast(_known("first_id", first))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -356,16 +391,12 @@ def _sets(texts: DataFrame, classes: DataFrame, profiles: DataFrame) -> DataFram
                 sets = [shingles(batch.column(1)[int(i)].as_py()) for i in some]
                 sets = [s for s in sets if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(map(_class_of, sets), pa.int64()),
-                        pa.array(sets, pa.list_(pa.int64())),
-                        pa.array(map(_sketch, sets), pa.list_(pa.int64())),
-                    ],
-                    ["class", "shingles", "sketch"],
+                    [pa.array(map(_class_of, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                    ["class", "shingles"],
                 )
 
     keyed = texts.select(F.coalesce("doc_id", no_id).alias("doc_id"), "text")
-    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>, sketch array<long>"))
+    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -409,29 +440,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = _profiles(texts)
     boundary = _boundary(profiles)
-    lists = _lists(profiles, boundary)
-    compared = cut_lineage(_pivot_pairs(lists))
-    # only members of longer lists may have to meet later
-    longer = cut_lineage(lists.join(lists.groupBy("token").count().where("count > 3").select("token"), "token"))
-    wanted = compared.select("a").union(compared.select("b")).union(longer.select("class")).distinct()
-    sets = _sets(texts, wanted.withColumnRenamed("a", "class"), profiles)
-    links = _linked(compared, sets)
+    pairs, lists = _lists(profiles, boundary)
+    sketches = profiles.where("class is not null").select("class", F.col("n_shingles").alias("size"), "sketch")
+    sketches = cut_lineage(sketches.dropDuplicates(["class"]))
+    compared = cut_lineage(_alike(pairs.union(_pivot_pairs(lists)).distinct(), sketches))
+    links = _linked(compared, _sets(texts, compared, profiles))
     if boundary:
         links = links.union(_small_links(profiles, boundary))
     joined = components(links)
 
-    # members of one list that are still in different groups
-    placed = longer.join(joined, F.col("class") == F.col("node"), "left").select(
+    # members of one list that are still in different groups; pivots compare all pairs of a list of three
+    placed = lists.where("entries > 3").join(joined, F.col("class") == F.col("node"), "left").select(
         "token", "class", "size", "place", F.coalesce("root", "class").alias("root")
     )
     apart = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    sketches = sets.select("class", "sketch").dropDuplicates(["class"])
-    placed = cut_lineage(placed.join(apart.select("token"), "token").join(sketches, "class"))
+    placed = cut_lineage(placed.join(apart.select("token"), "token").join(sketches.drop("size"), "class"))
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
     near = _may_link(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"))
     alike = _sketches_allow(F.col("size"), F.col("sketch"), F.col("other_size"), F.col("other_sketch"))
     rest = placed.join(other, "token").where((F.col("root") < F.col("other_root")) & near & alike)
-    late = _linked(_pairs(rest, "class", "other_class").join(compared, ["a", "b"], "left_anti"), sets)
+    rest = cut_lineage(_pairs(rest, "class", "other_class").join(compared, ["a", "b"], "left_anti"))
+    late = rest if rest.isEmpty() else _linked(rest, _sets(texts, rest, profiles))
     groups = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 
     # the smallest id of every class, then of every group
