@@ -317,9 +317,8 @@ def _lists(profiles: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
     sets can link, so such lists are never brought together as rows.
     """
     large = profiles.where(F.col("n_shingles") * 100 > LEAST_PERCENT * boundary)
-    shared = large.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1")
     summed = (
-        _entries(large, shared)
+        large.select("class", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("place", "token"))
         .groupBy("token")
         .agg(
             F.min("class").alias("a"),
