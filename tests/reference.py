@@ -6,10 +6,10 @@ import math
 
 import duckdb
 
-from wardbook.plans import analyses, reports, studies, warehouse
+from wardbook.plans import analyses, care, reports, studies, warehouse
 
-MODULES = [analyses, reports, warehouse, studies]
-TABLES = ["discharge_records", "facility_info", "drg_documents", "infection_reports"]
+MODULES = [analyses, reports, warehouse, studies, care]
+TABLES = ["discharge_records", "facility_info", "drg_documents", "infection_reports", "patient_links"]
 
 
 def reference_pairs() -> dict:
