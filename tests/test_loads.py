@@ -41,12 +41,12 @@ def test_csv_lines_are_numbered_and_all_loaded(spark, scratch):
     assert increments.load_increment(raw, f"{scratch}/table", "csv") == 3
 
 
-def test_extract_with_another_header_is_refused(spark, scratch):
+def test_extracts_with_other_column_orders_are_read_by_name(spark, scratch):
     # made-up extracts
     _extract(f"{scratch}/in", "a.csv", "Facility Id,Total Charges\n1,10\n")
-    _extract(f"{scratch}/in", "b.csv", "Total Charges,Facility Id\n10,1\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        LandedFiles(spark, (f"{scratch}/in",), (), ()).raw_discharges().collect()
+    _extract(f"{scratch}/in", "b.csv", "Total Charges,Facility Id\n20,2\n")
+    raw = LandedFiles(spark, (f"{scratch}/in",), (), ()).raw_discharges()
+    assert {(r.source_file, r.facility_id, r.total_charges) for r in raw.collect()} == {("a.csv", "1", "10"), ("b.csv", "2", "20")}
 
 
 def test_equal_totals_share_a_rank(spark):
