@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from raw_rows import raw_discharges
 from wardbook.plans.increments import read_incremental_table
 from wardbook.streaming import discharges as streams
@@ -59,6 +61,35 @@ def test_late_landings_count_in_their_own_windows(spark, scratch):
     assert sorted(r.rows for r in streams.read_file_quality(spark, log).collect()) == [8, 8, 8]
 
 
+def test_windows_are_written_once_they_close(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+
+    def closed_after(day: int) -> dict:
+        _land(spark, landing, day, range(2, 6), copies=1)
+        streams.intake_windows(streams.read_landing(spark, landing), out, f"{scratch}/a").awaitTermination()
+        stored = streams._read_closed(spark, out).collect()
+        assert len(stored) == len({(r.day, r.facility_id) for r in stored})
+        return {r.day.day: sum(x.rows for x in stored if x.day == r.day) for r in stored}
+
+    assert closed_after(3) == {}
+    assert closed_after(4) == {}
+    # a stop between the log and the closed windows: the batch runs again
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(streams, "_window_totals", stop)
+        with pytest.raises(Exception, match="stopped"):
+            closed_after(5)
+    assert closed_after(6) == {3: 4, 4: 4}
+    # a day lands late, after later windows have closed
+    assert closed_after(1) == {1: 4, 3: 4, 4: 4}
+    assert {r.window_start.day: r.closed for r in streams.read_intake_windows(spark, out).collect()} == {
+        1: True, 3: True, 4: True, 5: False, 6: False
+    }
+
+
 def test_two_streams_load_one_table(spark, scratch):
     for n, day in enumerate((3, 4)):
         _land(spark, f"{scratch}/landing{n}", day, range(2, 8))

@@ -12,20 +12,23 @@ its first attempt wrote.
   check observations, nominal dates) keep their state in the checkpoint and
   write the complete, current result after every batch.
 * Daily intake windows and per-file quality keep no state: each batch logs its
-  own counts under its batch id, and reading adds them up. Nothing is too late
-  to be counted.
+  own counts under its batch id. Reading adds those of a file up; windows are
+  added up when they close. Nothing is too late to be counted.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook import schemas
+from wardbook.functions.parse import SECONDS_PER_DAY, utc_date, utc_midnight_seconds
 from wardbook.functions.money import partial_total, total
 from wardbook.operators import analytics, arrivals, curate, quality
 from wardbook.plans.increments import load_increment
@@ -35,6 +38,7 @@ from wardbook.sources.files import write_table
 log = logging.getLogger(__name__)
 
 BATCH = "batch_id"
+DAY = "day"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,13 +57,13 @@ def _start(stream: DataFrame, mode: str, checkpoint: str, sink: Callable[[DataFr
     return writer.start()
 
 
-def _log_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Write the rows a batch changed under its batch id, replacing a replayed batch."""
+def _log_batch(df: DataFrame, log_dir: str, batch_id: int, *above: str) -> None:
+    """Write the rows a batch changed under its batch id, below those of the columns ``above``, replacing a replayed batch."""
     (
         df.withColumn(BATCH, F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*above, BATCH)
         .parquet(log_dir)
     )
 
@@ -202,35 +206,77 @@ def nominal_date_counts(
 # --- time and file keyed counts, logged per batch --------------------------
 
 
-def intake_windows(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Landed rows per facility and file in daily windows of landing time.
+def intake_windows(
+    stream: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Landed rows per facility in daily windows (UTC) of landing time, each written once it closes.
 
-    Each batch logs its own counts, so a row that lands late changes its
-    window's figures. :func:`read_intake_windows` adds the batches up.
+    Each batch logs its own counts by day. A window closes when a row lands ``lateness_days``
+    or more after its end; its totals then go to the table of closed windows, a partition per
+    day. If a row of a closed window lands even later, its day is written again, so that
+    nothing is lost. A replayed batch finds the windows that its first attempt left open.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("received_at", "1 day").alias("window"), "facility_id", "source_file").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("newest")
+        counts = (
+            batch.where("received_at is not null")
+            .groupBy(utc_date("received_at").alias(DAY), "facility_id", "source_file")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        _log_batch(counts, f"{out_dir}/log", batch_id, DAY)
+        spark = batch.sparkSession
+        log = _read_log(spark, f"{out_dir}/log")
+        touched = [r[0] for r in log.where(F.col(BATCH) == int(batch_id)).select(DAY).distinct().collect()]
+        if not touched:
+            return
+        closed = closed_days(spark, out_dir)
+        limit = max([max(touched) - dt.timedelta(days=lateness_days), *[day + dt.timedelta(days=1) for day in closed]])
+        due = F.col(DAY).isin(touched) | ~F.col(DAY).isin(closed)
+        (
+            _window_totals(log.where((F.col(DAY) < F.lit(limit)) & due))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(f"{out_dir}/closed")
         )
-        _log_batch(counts, out_dir, batch_id)
 
     return _start(stream, "append", checkpoint, sink, "intake_windows", available_now)
 
 
-def read_intake_windows(spark: SparkSession, out_dir: str, lateness_days: int = 1) -> DataFrame:
-    """Every (window, facility) with its rows and files so far.
+def _read_log(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"facility_id string, source_file string, rows bigint, {DAY} date, {BATCH} bigint").parquet(folder)
 
-    ``closed`` marks the windows that ended ``lateness_days`` or more before
-    the newest landing. A file that lands even later is still counted.
-    """
-    logged = spark.read.parquet(out_dir)
-    newest = logged.agg(F.max(F.unix_micros("newest"))).first()[0] or 0
-    closes = F.unix_micros("window_end") + lateness_days * 86_400_000_000
-    return (
-        logged.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "facility_id")
-        .agg(F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("source_file").alias("files"))
-        .withColumn("closed", closes <= newest)
+
+def _window_totals(log: DataFrame) -> DataFrame:
+    return log.groupBy(DAY, "facility_id").agg(F.sum("rows").alias("rows"), F.count_distinct("source_file").alias("files"))
+
+
+def _read_closed(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = f"facility_id string, rows bigint, files bigint, {DAY} date"
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/closed")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def closed_days(spark: SparkSession, out_dir: str) -> list[dt.date]:
+    """The days whose windows have closed."""
+    return [r[0] for r in _read_closed(spark, out_dir).select(DAY).distinct().collect()]
+
+
+def read_intake_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every (window, facility) with its rows and files: final ones where ``closed``, the others so far."""
+    is_open = ~F.col(DAY).isin(closed_days(spark, out_dir))
+    still_open = _window_totals(_read_log(spark, f"{out_dir}/log").where(is_open)).withColumn("closed", F.lit(False))
+    windows = _read_closed(spark, out_dir).withColumn("closed", F.lit(True)).unionByName(still_open)
+    start = utc_midnight_seconds(DAY)
+    return windows.select(
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + SECONDS_PER_DAY).alias("window_end"),
+        "facility_id",
+        "rows",
+        "files",
+        "closed",
     )
 
 
