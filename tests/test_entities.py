@@ -76,6 +76,18 @@ def test_chain_needs_several_rounds(spark):
     assert set(got.values()) == {("1", 10)}
 
 
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    # made-up register: 300 facilities in a row, each sharing a certificate with the next
+    order = random.Random(3).sample(range(100, 400), 300)
+    rows = [dict(facility_id=str(f), operating_certificate_number=f"c{i + n}") for i, f in enumerate(order) for n in (0, 1)]
+    rounds = []
+    cut = entities.cut_lineage
+    monkeypatch.setattr(entities, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    got = entities.facility_entity_groups(raw_facilities(spark, rows)).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {("100", 300)}
+    assert len(rounds) <= 14
+
+
 def test_name_reconciliation(spark):
     facilities = raw_facilities(
         spark,

@@ -44,11 +44,13 @@ def facility_entity_groups(raw_facility: DataFrame) -> DataFrame:
     """Connected groups of facility ids linked by certificate number or name.
 
     Ids and link values (certificates, normalised names) form a bipartite
-    graph. Every id starts labelled with itself; each round gives every link
-    value the smallest label of its ids and every id the smallest label of
-    its link values. Rounds repeat until no label changes, so the result is
-    exact for any graph; the labels are checkpointed every round so that the
-    plan does not grow. The final label is the smallest id of the component.
+    graph. Every id starts labelled with itself. In each round every link value
+    offers the smallest label that its ids know of to these ids and to the ids
+    they are labelled with, and every id takes over its label's own label. So
+    whole groups merge at once, and a long chain takes few rounds. Rounds repeat
+    until no label changes, so the result is exact for any graph; the labels are
+    checkpointed every round so that the plan does not grow. The final label is
+    the smallest id of the component.
     """
     ids = raw_facility.select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
     cert = raw_facility.select(
@@ -58,19 +60,19 @@ def facility_entity_groups(raw_facility: DataFrame) -> DataFrame:
     links = cut_lineage(
         cert.unionByName(name).where(F.col("facility_id").isNotNull() & F.col("link").isNotNull()).distinct()
     )
-    labels = cut_lineage(ids.select("facility_id", F.col("facility_id").alias("label")))
+    itself = F.col("facility_id")
+    labels = cut_lineage(ids.select("facility_id", itself.alias("label"), itself.alias("above")))
     while True:
-        link_label = links.join(labels, "facility_id").groupBy("link").agg(F.min("label").alias("link_label"))
-        offered = links.join(link_label, "link").groupBy("facility_id").agg(F.min("link_label").alias("offer"))
-        updated = labels.join(offered, "facility_id", "left").select(
-            "facility_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        known = links.join(labels, "facility_id")
+        least = known.groupBy("link").agg(F.min("above").alias("offer"))
+        offers = known.join(least, "link").select(F.explode(F.array("facility_id", "label")).alias("facility_id"), "offer")
+        lowered = offers.groupBy("facility_id").agg(F.min("offer").alias("offer"))
+        updated = labels.join(lowered, "facility_id", "left").select(
+            "facility_id", F.least("above", "offer").alias("label"), (F.least("above", "offer") != F.col("label")).alias("changed")
         )
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "facility_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        parents = updated.select(F.col("facility_id").alias("label"), F.col("label").alias("above"))
+        labels = cut_lineage(updated.join(parents, "label"))
+        if labels.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("facility_id", F.col("label").alias("group_id"), "group_size")
