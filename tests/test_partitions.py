@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
+from wardbook.operators.curate import one_per_line
+from wardbook.session import stored_copy
 from wardbook.sources.files import OPEN_FILES, OPEN_FILES_SETTING, open_partitions, write_table
 
 
@@ -31,3 +33,13 @@ def test_a_limit_of_the_session_stays(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "5"
     finally:
         spark.conf.set(OPEN_FILES_SETTING, before)
+
+
+def test_copies_of_a_line_meet_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 2, "x"), ("a", None, "y"), (None, 2, "z")], "source_file string, line_number int, text string")
+    once = one_per_line(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Sort [") < plan.index("Exchange hashpartitioning")
+    kept = stored_copy(once)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.distinct().collect()))
+    assert kept.schema == rows.schema

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.parse import lenient_int
 from wardbook.operators import curate
 from wardbook.operators.distributions import bernoulli_key
+from wardbook.session import stored_copy
 
 CHARGE_CATEGORIES = ["apr_drg_code", "severity", "age_group", "type_of_admission"]
 STAY_CATEGORIES = [
@@ -60,7 +61,7 @@ def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
 
 def charge_rows(raw: DataFrame) -> DataFrame:
     """One row per landed line with the charge model's inputs; ``label`` is NULL without a valid charge."""
-    lines = raw.dropDuplicates(["source_file", "line_number"]).withColumn("stay", _days_of_stay())
+    lines = curate.one_per_line(raw).withColumn("stay", _days_of_stay())
     cur = lines.select("source_file", "line_number", "type_of_admission", "stay", *curate.discharge_columns())
     return cur.select(
         "source_file",
@@ -89,7 +90,7 @@ def expected_charge_model(raw: DataFrame, holdout: float = 0.2, seed: int = 7) -
     logarithms, whose plain inverse is too low on average, so expected charges
     are scaled to the actual total of the training lines.
     """
-    rows = _held_out(charge_rows(raw), holdout, seed)
+    rows = stored_copy(_held_out(charge_rows(raw), holdout, seed))
     train = rows.where(~F.col("held_out") & F.col("label").isNotNull())
     model = fit_expected_charge_model(train)
     fitted = model.transform(train).agg(F.try_divide(F.sum("total_charges"), F.sum(F.expm1("prediction"))))
@@ -108,7 +109,7 @@ def expected_charge_model(raw: DataFrame, holdout: float = 0.2, seed: int = 7) -
 
 def stay_rows(raw: DataFrame) -> DataFrame:
     """One row per landed line with what is known at admission; ``label`` is NULL without a stay."""
-    lines = raw.dropDuplicates(["source_file", "line_number"])
+    lines = curate.one_per_line(raw)
     return lines.select(
         "source_file",
         "line_number",
@@ -122,7 +123,7 @@ def long_stay_risk_model(raw: DataFrame, holdout: float = 0.2, seed: int = 11) -
 
     A logistic model that learns from the lines that are not ``held_out``.
     """
-    rows = _held_out(stay_rows(raw), holdout, seed)
+    rows = stored_copy(_held_out(stay_rows(raw), holdout, seed))
     stages, vec = _categorical_stages(STAY_CATEGORIES)
     assemble = VectorAssembler(inputCols=vec, outputCol="features")
     clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
