@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from wardbook import schemas
 from wardbook.plans.inputs import Inputs
 from wardbook.plans.warehouse import write_discharge
-from wardbook.session import cut_lineage, new_run_dir
-from wardbook.sources.files import read_table
+from wardbook.session import new_run_dir, stored_copy
+from wardbook.sources.files import open_partitions, read_table
 
 MAX_ROWS = 1_000_000
 PART = "part"
@@ -27,7 +27,7 @@ def with_parts(df: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFrame:
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     # the order of rows has to stay the same between counting and numbering
-    placed = cut_lineage(df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_task", F.spark_partition_id()))
+    placed = stored_copy(df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_task", F.spark_partition_id()))
     within = Window.partitionBy(key, "_task").orderBy("_id")
     before = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy(F.col(key).alias("_key"), F.col("_task").alias("_block")).count()
@@ -46,7 +46,8 @@ def with_parts(df: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFrame:
 def write_bounded(df: DataFrame, path: str, max_rows: int = MAX_ROWS) -> None:
     """Replace the table at ``path``: one folder per severity and part, none with more than ``max_rows`` rows."""
     writer = with_parts(df, SEVERITY, max_rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(SEVERITY, PART).parquet(path)
+    with open_partitions(df.sparkSession):
+        writer.partitionBy(SEVERITY, PART).parquet(path)
 
 
 def read_bounded(spark: SparkSession, path: str) -> DataFrame:
