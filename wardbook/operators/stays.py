@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.money import partial_total, total
 from wardbook.functions.parse import lenient_double, lenient_int
+from wardbook.operators.curate import one_per_line
 
 LINE = ["source_file", "line_number"]
 #: How the extracts write the longest stays, and the days that these count for.
@@ -28,8 +29,8 @@ def stays(raw: DataFrame, links: DataFrame) -> DataFrame:
     days = F.when(F.col("length_of_stay").rlike(LONGEST_TEXT), LONGEST_DAYS).otherwise(lenient_int("length_of_stay"))
     lines = raw.select(*LINE, "facility_id", days.alias("days"), lenient_double("total_charges").alias("total_charges"))
     known = links.where("discharge_date is not null").select(*LINE, "patient_key", "discharge_date")
-    lengths = lines.where(F.col("days").between(0, MOST_DAYS)).dropDuplicates(LINE)
-    return lengths.join(known.dropDuplicates(LINE), LINE).select(
+    lengths = lines.where(F.col("days").between(0, MOST_DAYS))
+    return one_per_line(lengths).join(one_per_line(known), LINE).select(
         "patient_key", "facility_id", F.date_sub("discharge_date", F.col("days")).alias("begin"), "discharge_date", "total_charges"
     )
 
