@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from raw_rows import raw_discharges
 from wardbook.operators import analytics
@@ -27,6 +28,15 @@ def test_file_delivered_again_before_the_stopped_batch_is_rerun(spark, scratch,
     assert increments.read_incremental_table(spark, f"{scratch}/table").count() == 6
 
 
+def test_ledger_keeps_one_file_for_a_date(spark, scratch):
+    names = [f"discharges_201001{day:02d}_000001.csv" for day in (3, 4, 5)]
+    lines = raw_discharges(spark, [dict(source_file=name, line_number=n) for name in names for n in range(2, 42)])
+    increments._record(lines.withColumn("load_batch", F.lit("first")).repartition(6), f"{scratch}/table")
+    folders = [files for _, _, files in os.walk(f"{scratch}/table/_ledger")]
+    assert [len([f for f in files if f.endswith(".parquet")]) for files in folders if any("part-" in f for f in files)] == [1, 1, 1]
+    assert increments.read_ledger(spark, f"{scratch}/table").count() == 120
+
+
 def _extract(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w") as f:
