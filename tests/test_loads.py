@@ -37,6 +37,19 @@ def test_ledger_keeps_one_file_for_a_date(spark, scratch):
     assert increments.read_ledger(spark, f"{scratch}/table").count() == 120
 
 
+def test_load_stores_its_lines_only_in_the_table(spark, scratch):
+    def copies():
+        return {name for name in os.listdir(os.path.dirname(scratch)) if name.startswith("copy-")}
+
+    before = copies() if os.path.isdir(os.path.dirname(scratch)) else set()
+    for batch, names in (("first", "ab"), ("second", "bc")):
+        lines = [dict(source_file=name, line_number=n, facility_id=name) for name in names for n in (2, 3, 3)]
+        assert increments.load_increment(raw_discharges(spark, lines), f"{scratch}/table", batch) == (4 if batch == "first" else 2)
+    assert copies() == before
+    found = increments.read_incremental_table(spark, f"{scratch}/table").select("facility_id", "line_number").collect()
+    assert sorted(map(tuple, found)) == [(name, n) for name in "abc" for n in (2, 3)]
+
+
 def _extract(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w") as f:
