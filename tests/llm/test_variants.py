@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from wardbook.llm import periods, simhash, spellings
+from wardbook.llm import bpe, periods, simhash, spellings
 
 DOCUMENT = "doc_id long, text string, simhash string, word string, n string, runs string"
 
@@ -167,3 +168,22 @@ def test_vocabulary_counts_whole_runs_of_letters(spark):
     assert found == {"letters": 5, "élégant": 2}
     empty = spellings.vocabulary(table(spark, texts).limit(0))
     assert spellings.spelling_groups(empty).count() == 0
+
+
+def test_encoder_keeps_the_ids_of_one_text_at_a_time(monkeypatch):
+    alive, most = set(), []
+
+    class Ids(list):
+        def __init__(self, values):
+            super().__init__(values)
+            alive.add(id(self))
+            most.append(len(alive))
+
+        def __del__(self):
+            alive.discard(id(self))
+
+    monkeypatch.setattr(bpe, "encode", lambda text, ranks: Ids(range(len(text))))
+    monkeypatch.setattr(bpe, "decode", lambda ids, ranks: bytes(ids))
+    counts, joined, decoded = bpe.encoded_columns(pa.array(["ab", None, "abc"] * 20), b"", digests=True)
+    assert counts.to_pylist() == [2, 0, 3] * 20 and len(set(joined.to_pylist())) == len(set(decoded.to_pylist())) == 3
+    assert max(most) <= 2

@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,24 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def encoded_columns(texts: pa.Array, ranks: bytes, digests: bool) -> list[pa.Array]:
+    """The number of ids of each text, and either its ids or the digests of them and of the decoded bytes.
+
+    Texts are finished one by one: ids of a whole batch, as Python numbers, take many times the room of its texts.
+    """
+    counts, joined, decoded, kept = [], [], [], []
+    for value in texts:
+        ids = encode(value.as_py() or "", ranks)
+        counts.append(len(ids))
+        if digests:
+            joined.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+            decoded.append(hashlib.sha256(decode(ids, ranks)).hexdigest())
+        else:
+            kept.append(np.array(ids, np.int32))
+    found = [pa.array(joined, pa.string()), pa.array(decoded, pa.string())] if digests else [pa.array(kept, pa.list_(pa.int32()))]
+    return [pa.array(counts, pa.int64()), *found]
+
+
 def _mapped(df: DataFrame, text: str, ranks: bytes, digests: bool) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     added = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "n_tokens long, token_ids array<int>"
@@ -94,16 +113,9 @@ def _mapped(df: DataFrame, text: str, ranks: bytes, digests: bool) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         for batch in batches:
-            ids = [encode(t or "", ranks) for t in batch.column(place).to_pylist()]
-            counts = pa.array([len(i) for i in ids], pa.int64())
-            if digests:
-                joined = [hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids]
-                decoded = [hashlib.sha256(decode(i, ranks)).hexdigest() for i in ids]
-                results = [pa.array(joined, pa.string()), pa.array(decoded, pa.string())]
-            else:
-                results = [pa.array(ids, pa.list_(pa.int32()))]
+            results = encoded_columns(batch.column(place), ranks, digests)
             carried = [batch.column(i) for i, c in enumerate(batch.schema.names) if not digests or i != place]
-            yield pa.RecordBatch.from_arrays([*carried, counts, *results], [*columns, *names])
+            yield pa.RecordBatch.from_arrays([*carried, *results], [*columns, *names])
 
     return kept.mapInArrow(encode_batches, schema)
 
