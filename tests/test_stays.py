@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from raw_rows import raw_discharges
 from wardbook import schemas
 from wardbook.operators import stays as spans
@@ -50,3 +52,11 @@ def test_census_counts_the_days_before_leaving(spark):
 def test_no_stays(spark):
     empty = made_up(spark, [(1, "x", 3, "3", None)]).limit(0)
     assert spans.care_episodes(empty).count() == spans.daily_bed_census(empty).count() == 0
+
+
+def test_tasks_match_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(spans, "LINES_PER_TASK", 10)
+    matched = made_up(spark, [(n, "x", 5, "2", "1") for n in range(60)])  # 240 rows in both tables
+    sizes = matched.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 60
+    assert len(sizes) > 8 and max(r["count"] for r in sizes) <= 10

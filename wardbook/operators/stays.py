@@ -18,6 +18,8 @@ LONGEST_TEXT = r"^\s*120 \+\s*$"
 LONGEST_DAYS = 120
 #: Longer stays are taken for typing errors.
 MOST_DAYS = 36_500
+#: Lines that meet their links in one task. A task sorts them all, so this bounds its memory.
+LINES_PER_TASK = 1_000_000
 
 
 def stays(raw: DataFrame, links: DataFrame) -> DataFrame:
@@ -30,7 +32,8 @@ def stays(raw: DataFrame, links: DataFrame) -> DataFrame:
     lines = raw.select(*LINE, "facility_id", days.alias("days"), lenient_double("total_charges").alias("total_charges"))
     known = links.where("discharge_date is not null").select(*LINE, "patient_key", "discharge_date")
     lengths = lines.where(F.col("days").between(0, MOST_DAYS))
-    return one_per_line(lengths).join(one_per_line(known), LINE).select(
+    parts = max(raw.sparkSession.sparkContext.defaultParallelism, (raw.count() + links.count()) // LINES_PER_TASK + 1)
+    return one_per_line(lengths, parts).join(one_per_line(known, parts), LINE).select(
         "patient_key", "facility_id", F.date_sub("discharge_date", F.col("days")).alias("begin"), "discharge_date", "total_charges"
     )
 
