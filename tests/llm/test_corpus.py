@@ -7,7 +7,9 @@ import os
 import random
 import re
 import textwrap
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -97,6 +99,28 @@ def test_groups_whose_members_are_mostly_apart(spark):
     assert 1 < len(set(group.values())) < 60
 
 
+def test_packed_sets_keep_their_overlap():
+    words = prose(15, 900).split()
+    one, other = (ngram_join.shingles(" ".join(w)) for w in (words, words[300:]))
+    a, b = (ngram_join._unpack(ngram_join._pack(s)) for s in (one, other))
+    assert (len(a), len(b)) == (len(one), len(other))
+    assert len(np.intersect1d(a, b)) == len(np.intersect1d(one, other)) > 0
+
+
+def test_near_duplicates_store_less_than_half_the_texts(spark):
+    # made up for the test: texts in pairs that differ in their last word
+    rows = [(2 * i + k, f"{prose(100 + i, 1500)} end{k}") for i in range(60) for k in range(2)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in folder.rglob("part-*") if f.is_file())
+
+    before = stored()
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+    assert 2 * (stored() - before) < sum(len(text) for _, text in rows)
+
+
 def test_chains_end_at_their_smallest_node(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in ngram_join.components(chain).collect()}

@@ -110,6 +110,25 @@ def _least_overlap(a, b):
     return F.ceil(needed / (100 + LEAST_PERCENT)) if isinstance(a, Column) else -(-needed // (100 + LEAST_PERCENT))
 
 
+def _pack(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted shingles as steps from each to the next, the high bytes of all steps first.
+
+    The high bytes of steps are mostly zero and compress well, which shingles themselves do not.
+    Two different shingles of a pair of texts fall together about once in 300 million pairs of
+    a thousand words.
+    """
+    values = np.sort(tokens.view(np.uint64) >> np.uint64(16))
+    steps = np.diff(values, prepend=np.uint64(0)).astype(">u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """The sorted numbers that ``_pack`` stored."""
+    steps = np.zeros((len(packed) // 6, 8), np.uint8)
+    steps[:, 2:] = np.frombuffer(packed, np.uint8).reshape(6, -1).T
+    return np.cumsum(steps.view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def _slots(values: np.ndarray, slots: int) -> np.ndarray:
     return (_mixed(values.view(np.uint64)) & np.uint64(slots - 1)).astype(np.int64)
 
@@ -192,36 +211,27 @@ def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, class, sketch, tokens``: each text's set by number, and its rarest shingles in order.
+    """``doc_id, n_shingles, class, sketch, tokens``: each text's set by number, and its shingles if it is small.
 
-    Frequent shingles come last in the common order, so texts that only share a widespread
-    passage do not meet. Their counts may be too high, which changes the order but no result.
-    ``tokens`` is the prefix that linked sets must meet in, or the whole of a small set.
+    The shingles of large sets would take more room than all else; :func:`_prefixes` finds them again.
     """
-    spark = texts.sparkSession
-    counts = _shingle_counts(texts)
-    ranks = spark.sparkContext.broadcast(counts)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = ranks.value
         for batch in batches:
             sizes, classes, sketches, tokens = [], [], [], []
             for value in batch.column(1):
                 found = shingles(value.as_py())
-                ordered = found[np.argsort(rank[_slots(found, COUNT_SLOTS)], kind="stable")]
                 sizes.append(len(found))
                 classes.append(_class_of(found) if len(found) else None)
                 sketches.append(_sketch(found))
-                tokens.append(ordered if len(found) <= LARGEST_SMALL else ordered[: _prefix(len(found))])
-            offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32)
-            flat = pa.array(np.concatenate(tokens) if tokens else np.empty(0, np.int64), pa.int64())
+                tokens.append(found if len(found) <= LARGEST_SMALL else found[:0])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(classes, pa.int64()),
                     pa.array(sketches, pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(offsets, flat),
+                    pa.array(tokens, pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "class", "sketch", "tokens"],
             )
@@ -230,6 +240,42 @@ def _profiles(texts: DataFrame) -> DataFrame:
     return cut_lineage(texts.mapInArrow(profile, columns))
 
 
+def _prefixes(texts: DataFrame, boundary: int) -> Callable[[DataFrame | None], DataFrame]:
+    """A function that gives ``token, class, size, place``: the rarest shingles of each set that is not small, in order.
+
+    They are the prefix that linked sets must meet in. Frequent shingles come last in the
+    common order, so texts that only share a widespread passage do not meet. Their counts may
+    be too high, which changes the order but no result. Given a table of ``token``, the
+    function leaves out most shingles that are not in it.
+    """
+    spark = texts.sparkSession
+    ranks = spark.sparkContext.broadcast(_shingle_counts(texts))
+
+    def prefixes(only: DataFrame | None = None) -> DataFrame:
+        bits = None if only is None else spark.sparkContext.broadcast(_known("token", only))
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rank = ranks.value
+            for some in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+                tokens, classes, sizes, places = ([np.empty(0, np.int64)] for _ in range(4))
+                for value in some.column(0):
+                    found = shingles(value.as_py())
+                    if 100 * len(found) <= LEAST_PERCENT * boundary:
+                        continue
+                    first = found[np.argsort(rank[_slots(found, COUNT_SLOTS)], kind="stable")][: _prefix(len(found))]
+                    place = np.arange(len(first)) if bits is None else np.flatnonzero(_passes(bits.value, first))
+                    tokens.append(first[place])
+                    classes.append(np.full(len(place), _class_of(found)))
+                    sizes.append(np.full(len(place), len(found)))
+                    places.append(place)
+                columns = [pa.array(np.concatenate(c), pa.int64()) for c in (tokens, classes, sizes, places)]
+                yield pa.RecordBatch.from_arrays(columns, ["token", "class", "size", "place"])
+
+        return texts.select("text").mapInArrow(entries, "token long, class long, size long, place long")
+
+    return prefixes
+
+
 def _boundary(profiles: DataFrame) -> int:
     """The largest size whose sets enumerate subsets, by the cost of doing so on these sizes."""
     rows = profiles.where(f"n_shingles between 1 and {LARGEST_SMALL}").groupBy("n_shingles").count().collect()
@@ -284,41 +330,14 @@ def _small_links(profiles: DataFrame, boundary: int) -> DataFrame:
     )
 
 
-def _entries(large: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``token, class, size, place``: the inverted-list entries of at least the given ``tokens``."""
-    bits = large.sparkSession.sparkContext.broadcast(_known("token", tokens))
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(2)
-            tokens = column.flatten().to_numpy(zero_copy_only=False)
-            lengths = np.diff(column.offsets.to_numpy())
-            row = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            kept = np.flatnonzero(_passes(bits.value, tokens)) if len(tokens) else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(tokens[kept], pa.int64()),
-                    batch.column(0).take(pa.array(row[kept])),
-                    batch.column(1).take(pa.array(row[kept])),
-                    pa.array(place[kept], pa.int64()),
-                ],
-                ["token", "class", "size", "place"],
-            )
-
-    chosen = large.select("class", "n_shingles", "tokens")
-    return chosen.mapInArrow(entries, "token long, class long, size long, place long")
-
-
-def _lists(profiles: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
+def _lists(prefixes: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The inverted lists: ``a, b`` of those with two entries, and ``token, entries, class, size, place`` of longer ones.
 
     Most shared shingles are shared by two sets only. Sums over a list tell whether its two
     sets can link, so such lists are never brought together as rows.
     """
-    large = profiles.where(F.col("n_shingles") * 100 > LEAST_PERCENT * boundary)
     summed = (
-        large.select("class", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("place", "token"))
+        prefixes()
         .groupBy("token")
         .agg(
             F.min("class").alias("a"),
@@ -331,7 +350,7 @@ def _lists(profiles: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
     )
     summed = cut_lineage(summed.where((F.col("entries") > 2) | (F.col("overlap") >= _least_overlap(F.col("sizes"), F.lit(0)))))
     longer = summed.where("entries > 2").select("token", "entries")
-    lists = _entries(large, longer).distinct().join(longer, "token")
+    lists = prefixes(longer).distinct().join(longer, "token")
     return summed.where("entries = 2").select("a", "b").distinct(), cut_lineage(lists)
 
 
@@ -376,7 +395,7 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``class, shingles``: the whole sets of at least the classes in ``pairs``, each from its first document."""
+    """``class, packed``: the whole sets of at least the classes in ``pairs``, each from its first document."""
     no_id = F.lit(-(1 << 63))
     classes = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     placed = profiles.select("class", F.coalesce("doc_id", no_id).alias("doc_id"))
@@ -390,21 +409,30 @@ def _sets(texts: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
                 sets = [shingles(batch.column(1)[int(i)].as_py()) for i in some]
                 sets = [s for s in sets if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(_class_of, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                    ["class", "shingles"],
+                    [pa.array(map(_class_of, sets), pa.int64()), pa.array(map(_pack, sets), pa.binary())],
+                    ["class", "packed"],
                 )
 
     keyed = texts.select(F.coalesce("doc_id", no_id).alias("doc_id"), "text")
-    return cut_lineage(keyed.mapInArrow(whole, "class long, shingles array<long>"))
+    return keyed.mapInArrow(whole, "class long, packed binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
-    other = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(one, "a").join(other, "b").where(shared * 100 >= union * LEAST_PERCENT).select("a", "b").distinct()
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                a, b = _unpack(one.as_py()), _unpack(other.as_py())
+                shared = len(np.intersect1d(a, b))
+                kept.append(shared * 100 >= (len(a) + len(b) - shared) * LEAST_PERCENT)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    one = sets.select(F.col("class").alias("a"), F.col("packed").alias("set_a"))
+    other = sets.select(F.col("class").alias("b"), F.col("packed").alias("set_b"))
+    met = pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
+    return met.mapInArrow(similar, "a long, b long").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -439,7 +467,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = _profiles(texts)
     boundary = _boundary(profiles)
-    pairs, lists = _lists(profiles, boundary)
+    pairs, lists = _lists(_prefixes(texts, boundary))
     sketches = profiles.where("class is not null").select("class", F.col("n_shingles").alias("size"), "sketch")
     sketches = cut_lineage(sketches.dropDuplicates(["class"]))
     compared = cut_lineage(_alike(pairs.union(_pivot_pairs(lists)).distinct(), sketches))
